@@ -50,26 +50,50 @@ def running(
     of the same ``keys`` in ``order``, up to and including the row (or only
     the rows before it when ``exclusive``); ``order`` must be unique within a
     key and its first column numeric."""
-    agg = _AGG[how]
-    val = F.col(value) if isinstance(value, str) else value
-    d = _keyed(df, keys, order[0], width).withColumn("__v", val)
+    return running_many(df, {out: (value, how)}, keys, order, width, exclusive)
+
+
+def running_many(
+    df: DataFrame,
+    specs: dict[str, tuple[Column | str, str]],
+    keys: Sequence[str],
+    order: Sequence[str],
+    width: int = SEQ_BUCKET,
+    exclusive: bool = False,
+) -> DataFrame:
+    """Several running aggregates ``{out: (value, how)}`` in one scan."""
+    d = _keyed(df, keys, order[0], width)
+    names = list(specs)
+    for i, name in enumerate(names):
+        value = specs[name][0]
+        d = d.withColumn(f"__v{i}", F.col(value) if isinstance(value, str) else value)
     w1 = Window.partitionBy("__k", "__b").orderBy(*order).rowsBetween(
         _UNBOUNDED, -1 if exclusive else 0
     )
-    d = d.withColumn("__local", agg("__v").over(w1))
-    summary = d.groupBy("__k", "__b").agg(agg("__v").alias("__tot"))
     w2 = Window.partitionBy("__k").orderBy("__b").rowsBetween(_UNBOUNDED, -1)
-    summary = summary.select("__k", "__b", agg("__tot").over(w2).alias("__off"))
+    local = [_AGG[specs[n][1]](f"__v{i}").over(w1).alias(f"__l{i}") for i, n in enumerate(names)]
+    d = d.select("*", *local)
+    summary = d.groupBy("__k", "__b").agg(
+        *[_AGG[specs[n][1]](f"__v{i}").alias(f"__t{i}") for i, n in enumerate(names)]
+    )
+    summary = summary.select(
+        "__k", "__b",
+        *[_AGG[specs[n][1]](f"__t{i}").over(w2).alias(f"__o{i}") for i, n in enumerate(names)],
+    )
     j = d.join(summary, ["__k", "__b"], "left")
-    if how == "sum":
-        res = F.when(F.col("__off").isNull(), F.col("__local")).otherwise(
-            F.coalesce(F.col("__local"), F.lit(0)) + F.col("__off")
-        )
-    elif how == "max":
-        res = F.greatest("__local", "__off")
-    else:
-        res = F.least("__local", "__off")
-    return j.withColumn(out, res).drop("__k", "__b", "__v", "__local", "__off")
+    drop = ["__k", "__b"]
+    for i, name in enumerate(names):
+        how = specs[name][1]
+        loc, off = F.col(f"__l{i}"), F.col(f"__o{i}")
+        if how == "sum":
+            res = F.when(off.isNull(), loc).otherwise(F.coalesce(loc, F.lit(0)) + off)
+        elif how == "max":
+            res = F.greatest(loc, off)
+        else:
+            res = F.least(loc, off)
+        j = j.withColumn(name, res)
+        drop += [f"__v{i}", f"__l{i}", f"__o{i}"]
+    return j.drop(*drop)
 
 
 def row_number(

@@ -7,6 +7,7 @@ executors, so their size costs nothing on the driver.
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def keyed_tick_table(
     """Rows ``(key, rowtime, payload)`` for keys ``0..keys-1`` every
     ``floor(1000 / rate)`` ms from ``offset_s`` seconds after the epoch for
     ``duration_s`` seconds."""
-    step = int(1000 // rate)
+    # Exact decimal arithmetic: 1000 // 0.2 in binary floating point is 4999.
+    step = int(Fraction(1000) // Fraction(str(rate)))
     ticks = -(-duration_s * 1000 // step)
     grid = spark.range(0, keys * ticks)
     key = (F.col("id") % keys).cast("int")
