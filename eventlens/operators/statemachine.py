@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.binary import EVENT_TYPES
+from . import batched
 
 STATES = ["Initial", "W", "X", "Y", "Z"]
 # Allowed transitions: state -> {event: next state}; reaching Terminal
@@ -47,8 +48,13 @@ def _tables(transitions: dict[str, dict[str, str]]):
     return nxt, ok
 
 
-_MAP_SCHEMA = "k long, b long, m array<int>"
-_START_SCHEMA = "k long, b long, start int"
+_MAP_SCHEMA = T.StructType(
+    [T.StructField("k", T.LongType()), T.StructField("b", T.LongType()),
+     T.StructField("m", T.ArrayType(T.IntegerType()))]
+)
+_START_SCHEMA = T.StructType(
+    [T.StructField("k", T.LongType()), T.StructField("b", T.LongType()), T.StructField("start", T.IntegerType())]
+)
 _ALERT_SCHEMA = T.StructType(
     [
         T.StructField("msgOffset", T.LongType()),
@@ -76,35 +82,34 @@ def state_machine_alerts(
         .cast("int").alias("e"),
     )
 
-    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("o", kind="stable")
+    def compose(pdf: pd.DataFrame) -> list[tuple]:
         state = np.arange(len(STATES))
         for e in pdf["e"].to_numpy():
             state = nxt[state, e]
-        return pd.DataFrame({"k": [pdf["k"].iat[0]], "b": [pdf["b"].iat[0]], "m": [state.tolist()]})
+        return [(int(pdf["k"].iat[0]), int(pdf["b"].iat[0]), state.tolist())]
 
-    def starts(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("b")
+    def starts(pdf: pd.DataFrame) -> list[tuple]:
         s, out = 0, []
-        for m in pdf["m"]:
-            out.append(s)
+        k = int(pdf["k"].iat[0])
+        for b, m in zip(pdf["b"].tolist(), pdf["m"]):
+            out.append((k, int(b), s))
             s = int(m[s])
-        return pd.DataFrame({"k": pdf["k"].to_numpy(), "b": pdf["b"].to_numpy(), "start": out})
+        return out
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("o", kind="stable")
+    def replay(pdf: pd.DataFrame) -> list[tuple]:
         s = int(pdf["start"].iat[0])
+        k = int(pdf["k"].iat[0])
         rows = []
-        for o, e in zip(pdf["o"].to_numpy(), pdf["e"].to_numpy()):
+        for o, e in zip(pdf["o"].tolist(), pdf["e"].tolist()):
             if ok[s, e]:
                 s = int(nxt[s, e])
             else:
-                rows.append((int(o), int(pdf["k"].iat[0]), STATES[s], EVENT_TYPES[e]))
-        return pd.DataFrame(rows, columns=["msgOffset", "k", "state", "eventType"])
+                rows.append((int(o), k, STATES[s], EVENT_TYPES[e]))
+        return rows
 
-    maps = ev.groupBy("k", "b").applyInPandas(compose, _MAP_SCHEMA)
-    start = maps.groupBy("k").applyInPandas(starts, _START_SCHEMA)
-    alerts = ev.join(start, ["k", "b"]).groupBy("k", "b").applyInPandas(replay, _ALERT_SCHEMA)
+    maps = batched.apply_per_key(ev, ["k", "b"], ["o"], compose, _MAP_SCHEMA)
+    start = batched.apply_per_key(maps, ["k"], ["b"], starts, _START_SCHEMA)
+    alerts = batched.apply_per_key(ev.join(start, ["k", "b"]), ["k", "b"], ["o"], replay, _ALERT_SCHEMA)
     return alerts.select(
         F.col("msgOffset").alias(order), F.col("k").cast("int").alias(key), "state", "eventType"
     )
