@@ -36,7 +36,7 @@ TRANSITIONS = {
 }
 
 
-def _tables(transitions: dict[str, dict[str, str]]):
+def transition_tables(transitions: dict[str, dict[str, str]]):
     n, m = len(STATES), len(EVENT_TYPES)
     nxt = np.tile(np.arange(n), (m, 1)).T.copy()
     ok = np.zeros((n, m), dtype=bool)
@@ -73,7 +73,7 @@ def state_machine_alerts(
     width: int = 1 << 44,
 ) -> DataFrame:
     """Alerts ``(order, key, state, eventType)`` for every invalid event."""
-    nxt, ok = _tables(transitions)
+    nxt, ok = transition_tables(transitions)
     ev = events.select(
         F.col(order).alias("o"),
         F.col(key).cast("long").alias("k"),

@@ -6,10 +6,21 @@ constant; this module only collects them for tests.
 
 from __future__ import annotations
 
-from .plans import behaviour_sql, cars_sql, machines_sql, numbered_sql, orders_sql, payments_sql, text_sql
+from .plans import (
+    behaviour_sql,
+    cars_sql,
+    machines_sql,
+    numbered_sql,
+    orders_sql,
+    payments_sql,
+    streams_sql,
+    text_sql,
+)
 from .rules import reference_sql as rules_sql
 
-_MODULES = [rules_sql, behaviour_sql, orders_sql, payments_sql, machines_sql, numbered_sql, text_sql, cars_sql]
+_MODULES = [
+    rules_sql, behaviour_sql, orders_sql, payments_sql, machines_sql, numbered_sql, text_sql, cars_sql, streams_sql,
+]
 
 
 def _collect() -> dict[str, str]:
