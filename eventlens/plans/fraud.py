@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.payments import PAYMENT_COLUMNS
 from ..operators.materialize import reuse
 from ..rules import engine, log
+from ..sinks.files import run_folder
+from ..sinks.keyed_table import merge_into, read_keyed_table
 from ..sources.generators import default_rules
 from ..sources.tables import read_table
 
@@ -187,3 +189,26 @@ def rule_history_retention(spark: SparkSession, root: str) -> DataFrame:
         (F.col("lastCleanup") - int(widest) * 60000).alias("retainFrom"),
         (F.col("eventTime") < F.col("lastCleanup") - int(widest) * 60000).alias("expired"),
     )
+
+
+ALERT_KEY = ["ruleId", "transactionId"]
+
+
+def alerts_merge_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merge the alerts of several replay runs into one keyed alerts table.
+
+    Runs cover growing prefixes of the arrival order (each run sees the
+    whole history before its payments, so its alerts are final), one of
+    them twice; every run's alerts are upserted by (ruleId, transactionId).
+    The table then holds each alert exactly once.
+    """
+    folder = folder or run_folder(spark, "alerts_merge_upsert")
+    payments = read_table(spark, root, "payments")
+    cuts = payments.approxQuantile("ingestionTimestamp", [0.4, 0.7], 0.01)
+    for cut in [cuts[0], cuts[1], cuts[1], None]:
+        part = payments if cut is None else payments.where(F.col("ingestionTimestamp") < cut)
+        run = _alerts(replay(spark, root, part)).select(
+            "ruleId", "transactionId", "groupKey", "eventTime", "triggeringValue"
+        )
+        merge_into(spark, folder, run, ALERT_KEY)
+    return read_keyed_table(spark, folder)
