@@ -204,8 +204,8 @@ def alerts_merge_upsert(spark: SparkSession, root: str, folder: str | None = Non
     """
     folder = folder or run_folder(spark, "alerts_merge_upsert")
     payments = read_table(spark, root, "payments")
-    cuts = payments.approxQuantile("ingestionTimestamp", [0.4, 0.7], 0.01)
-    for cut in [cuts[0], cuts[1], cuts[1], None]:
+    cut = payments.approxQuantile("ingestionTimestamp", [0.5], 0.01)[0]
+    for cut in [cut, cut, None]:
         part = payments if cut is None else payments.where(F.col("ingestionTimestamp") < cut)
         run = _alerts(replay(spark, root, part)).select(
             "ruleId", "transactionId", "groupKey", "eventTime", "triggeringValue"
