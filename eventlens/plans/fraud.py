@@ -32,10 +32,10 @@ def replay(spark: SparkSession, root: str, payments: DataFrame | None = None) ->
     """Rule changelog, versions, pieces and the payment fan-out (reused)."""
     changelog = log.ingest_rule_log(read_table(spark, root, "rule_log"))
     versions = log.rule_versions(changelog)
-    pieces = engine.rule_pieces(changelog, versions)
+    pieces = reuse(engine.rule_pieces(changelog, versions))
     if payments is None:
         payments = read_table(spark, root, "payments")
-    fanout = reuse(engine.dynamic_key_fanout(payments, pieces))
+    fanout = engine.dynamic_key_fanout(payments, pieces)
     return Replay(changelog, versions, pieces, fanout)
 
 

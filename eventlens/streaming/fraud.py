@@ -56,8 +56,8 @@ def refresh(spark: SparkSession, state: str) -> None:
     payments = payments.dropDuplicates(["msgOffset"]).drop("msgOffset")
     changelog = log.ingest_rule_log(rules)
     versions = log.rule_versions(changelog)
-    pieces = engine.rule_pieces(changelog, versions)
-    fanout = reuse(engine.dynamic_key_fanout(payments, pieces))
+    pieces = reuse(engine.rule_pieces(changelog, versions))
+    fanout = engine.dynamic_key_fanout(payments, pieces)
     lookback = engine.rule_lookback_aggregate(fanout, pieces)
     alerts = engine.rule_alerts(lookback, engine.rule_count_with_reset(fanout), fanout)
     full = engine.alerts_with_payloads(alerts, fanout)
