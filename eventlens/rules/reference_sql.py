@@ -178,3 +178,12 @@ WHERE ruleState = 'ACTIVE' AND aggValue IS NOT NULL AND CASE limitOperatorType
   WHEN 'EQUAL' THEN aggValue = "limit" WHEN 'NOT_EQUAL' THEN aggValue <> "limit"
   WHEN 'GREATER' THEN aggValue > "limit" WHEN 'GREATER_EQUAL' THEN aggValue >= "limit"
   WHEN 'LESS' THEN aggValue < "limit" WHEN 'LESS_EQUAL' THEN aggValue <= "limit" END"""
+
+INLINE_TABLE_SQL = r"""
+SELECT * FROM (VALUES
+  (1, 'ACTIVE', ['payeeId', 'beneficiaryId'], 'paymentAmount', 'SUM', 'GREATER', 20000000::DECIMAL(38,6), 43200),
+  (2, 'PAUSE', ['paymentType'], 'COUNT_ALL', 'SUM', 'LESS', 300::DECIMAL(38,6), 1440),
+  (3, 'ACTIVE', ['beneficiaryId'], 'paymentAmount', 'SUM', 'GREATER_EQUAL', 10000000::DECIMAL(38,6), 1440),
+  (4, 'ACTIVE', ['paymentType'], 'COUNT_WITH_RESET', 'SUM', 'GREATER_EQUAL', 100::DECIMAL(38,6), 1440)
+) t(ruleId, ruleState, groupingKeyNames, aggregateFieldName, aggregatorFunctionType, limitOperatorType, "limit",
+    windowMinutes)"""

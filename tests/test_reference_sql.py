@@ -1,5 +1,5 @@
 """Every query that has reference SQL equals it, row for row, on the
-driver-sized tables and on the small table copy with nulls and repeats."""
+sf0.01 tables and on the small table copy with nulls and repeats."""
 
 from __future__ import annotations
 
