@@ -174,3 +174,24 @@ def test_count_with_reset_restarts_after_alert(spark):
     fan, _ = _engine(spark, [(0, "1,(active),(payeeId),(COUNT_WITH_RESET),(sum),(>=),(3),(60)")], pays)
     got = engine.rule_count_with_reset(fan).orderBy("transactionId").collect()
     assert [r["transactionId"] for r in got] == [3, 6]
+
+
+def test_approx_hourly_uv_is_close(spark, sf001):
+    from eventlens.plans import behaviour
+
+    from .compare import duck
+
+    got = {(r["action"], r["windowStart"]): (r["pv"], r["uvApprox"]) for r in
+           behaviour.approx_hourly_uv(spark, sf001).collect()}
+    exact = duck(sf001).execute(
+        "WITH b AS (SELECT DISTINCT * FROM user_behavior) "
+        "SELECT action, time_bucket(INTERVAL 1 HOUR, epoch_ms(ts)) AS w, count(*), count(DISTINCT userId) "
+        "FROM b GROUP BY 1, 2").fetchall()
+    assert len(exact) == len(got)
+    for action, w, pv, uv in exact:
+        gpv, approx = got[(action, w)]
+        assert gpv == pv
+        if uv < 50:
+            assert approx == uv
+        else:
+            assert abs(approx - uv) <= 0.05 * uv
