@@ -70,7 +70,7 @@ def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def pipe_line(df: DataFrame) -> Column:
+def pipe_line() -> Column:
     """``transactionId|orderTime|orderItemId|price|linkId|linkPrice`` with
     millisecond UTC times, two-decimal prices and null as empty."""
     return F.concat_ws(

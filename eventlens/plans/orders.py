@@ -208,7 +208,7 @@ def nested_orders_to_csv(spark: SparkSession, root: str, path: str | None = None
     each run); returns ``(seq, csvLine)``."""
     path = path or files.run_folder(spark, "nested_orders_to_csv")
     rows = ingest_nested_orders(spark, root)
-    lines = rows.select("seq", order_fns.pipe_line(rows).alias("csvLine"))
+    lines = rows.select("seq", order_fns.pipe_line().alias("csvLine"))
     files.write_text(lines, path, "csvLine")
     return lines
 
