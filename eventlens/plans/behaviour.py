@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import joins, lateness, patterns, windows
+from ..operators.materialize import reuse
 from ..sinks import external
 from ..sinks.files import run_folder
 from ..sources.tables import distinct_messages, read_table
@@ -32,15 +33,28 @@ def bounded_watermark(spark: SparkSession, root: str) -> DataFrame:
     return lateness.bounded_watermark(behaviour(spark, root).select("seq", "ts"), 10_000)
 
 
-def late_event_split(spark: SparkSession, root: str) -> DataFrame:
+def late_event_flags(spark: SparkSession, root: str) -> DataFrame:
     flagged = lateness.late_event_split(behaviour(spark, root).select("seq", "userId", "ts"), 3000, 10_000)
     return flagged.select("seq", "userId", "ts", "windowStart", "isLate")
 
 
+def late_event_split(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Flag each row late or on time, write the late rows to their own
+    output and the on-time counts per user and window to another; returns
+    the flags.  The flagged rows are materialized once for both outputs."""
+    folder = folder or run_folder(spark, "late_event_split")
+    flagged = reuse(late_event_flags(spark, root))
+    flagged.where("isLate").write.mode("overwrite").parquet(f"{folder}/late")
+    flagged.where(~F.col("isLate")).groupBy("userId", "windowStart").agg(
+        F.count(F.lit(1)).alias("events")
+    ).write.mode("overwrite").parquet(f"{folder}/on_time_counts")
+    return flagged
+
+
 def late_event_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The two outputs of the late split: late rows, and on-time counts per
     user and window."""
-    flagged = late_event_split(spark, root)
+    flagged = late_event_flags(spark, root)
     late = flagged.where("isLate")
     on_time = flagged.where(~F.col("isLate")).groupBy("userId", "windowStart").agg(
         F.count(F.lit(1)).alias("events")
