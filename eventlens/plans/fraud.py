@@ -167,27 +167,31 @@ def alert_latency_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_history_retention(spark: SparkSession, root: str) -> DataFrame:
-    """History kept per (rule, key) after each clean-up.
+    """History kept per (rule, key) under the clean-up timer.
 
-    Clean-up runs at each payment's event time floored to the second and
+    A clean-up runs at each payment's event time floored to the second and
     drops history rows older than the widest window among the rules stored
-    at that moment.  Output per fan-out copy: the clean-up time, the cut-off
-    and whether the copy itself would already be dropped at the latest
-    clean-up of its key.
+    when the payment arrived.  Output per fan-out copy: its clean-up time,
+    that widest window, the cut-off it applies, and whether the copy is
+    already dropped by the latest clean-up of its (rule, key).
     """
     r = replay(spark, root)
-    widest = r.versions.agg(F.max("windowMinutes").alias("m")).collect()[0]["m"] or 0
-    f = r.fanout.select("ruleId", "groupKey", "transactionId", "eventTime")
+    f = r.fanout.select("ruleId", "groupKey", "transactionId", "eventTime", "ingestionTimestamp")
+    q = engine.small_table(r.pieces.select("pieceFrom", "pieceTo", "windowMinutes"))
+    ing = f["ingestionTimestamp"]
+    widest = (
+        f.select("transactionId", "ingestionTimestamp").distinct()
+        .join(q, (ing >= q["pieceFrom"]) & (q["pieceTo"].isNull() | (ing < q["pieceTo"])))
+        .groupBy("transactionId").agg(F.max("windowMinutes").alias("widestMinutes"))
+    )
     cleanup = F.col("eventTime") - F.pmod("eventTime", F.lit(1000))
-    latest = f.groupBy("ruleId", "groupKey").agg(F.max(cleanup).alias("lastCleanup"))
-    return f.join(latest, ["ruleId", "groupKey"]).select(
-        "ruleId",
-        "groupKey",
-        "transactionId",
-        "eventTime",
-        cleanup.alias("cleanupTime"),
-        (F.col("lastCleanup") - int(widest) * 60000).alias("retainFrom"),
-        (F.col("eventTime") < F.col("lastCleanup") - int(widest) * 60000).alias("expired"),
+    g = f.join(widest, "transactionId").withColumn("cleanupTime", cleanup).withColumn(
+        "retainFrom", F.col("cleanupTime") - F.col("widestMinutes").cast("long") * 60000
+    )
+    latest = g.groupBy("ruleId", "groupKey").agg(F.max_by("retainFrom", "cleanupTime").alias("lastRetainFrom"))
+    return g.join(latest, ["ruleId", "groupKey"]).select(
+        "ruleId", "groupKey", "transactionId", "eventTime", "cleanupTime", "widestMinutes", "retainFrom",
+        (F.col("eventTime") < F.col("lastRetainFrom")).alias("expired"),
     )
 
 
