@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .parsing import parse_decimal
+from .parsing import one_object, parse_decimal
 
-ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 PRICE = "decimal(18,2)"
 
 ORDER_SCHEMA = T.StructType(
@@ -30,7 +30,6 @@ ORDER_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField("_corrupt", T.StringType()),
     ]
 )
 FLAT_COLUMNS = ["transactionId", "orderTime", "orderItemId", "price", "linkId", "linkPrice"]
@@ -38,11 +37,12 @@ FLAT_COLUMNS = ["transactionId", "orderTime", "orderItemId", "price", "linkId",
 
 def parse_order(value: Column) -> Column:
     """Struct ``(accepted, flat order columns)`` for one message."""
-    j = F.from_json(value, ORDER_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    j = one_object(value, ORDER_SCHEMA)
     tx = j["transactionId"]
     ot = j["orderTime"]
     when = F.when(ot.rlike(ISO_UTC), ot.try_cast("timestamp"))
-    ok = F.coalesce(j["_corrupt"].isNull() & tx.isNotNull() & when.isNotNull(), F.lit(False))
+    quoted = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.transactionId", "variant")) == "STRING"
+    ok = F.coalesce(j["_corrupt"].isNull() & tx.isNotNull() & quoted & when.isNotNull(), F.lit(False))
     items = j["orderItems"]
     links = items["itemLinkIds"]
     return F.struct(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.payments import PAYMENT_COLUMNS
@@ -173,7 +173,7 @@ def rule_history_retention(spark: SparkSession, root: str) -> DataFrame:
     drops history rows older than the widest window among the rules stored
     when the payment arrived.  Output per fan-out copy: its clean-up time,
     that widest window, the cut-off it applies, and whether the copy is
-    already dropped by the latest clean-up of its (rule, key).
+    already dropped by a clean-up of its (rule, key) since it arrived.
     """
     r = replay(spark, root)
     f = r.fanout.select("ruleId", "groupKey", "transactionId", "eventTime", "ingestionTimestamp")
@@ -188,8 +188,8 @@ def rule_history_retention(spark: SparkSession, root: str) -> DataFrame:
     g = f.join(widest, "transactionId").withColumn("cleanupTime", cleanup).withColumn(
         "retainFrom", F.col("cleanupTime") - F.col("widestMinutes").cast("long") * 60000
     )
-    latest = g.groupBy("ruleId", "groupKey").agg(F.max_by("retainFrom", "cleanupTime").alias("lastRetainFrom"))
-    return g.join(latest, ["ruleId", "groupKey"]).select(
+    since = Window.partitionBy("ruleId", "groupKey").orderBy("ingestionTimestamp").rangeBetween(0, Window.unboundedFollowing)
+    return g.withColumn("lastRetainFrom", F.max("retainFrom").over(since)).select(
         "ruleId", "groupKey", "transactionId", "eventTime", "cleanupTime", "widestMinutes", "retainFrom",
         (F.col("eventTime") < F.col("lastRetainFrom")).alias("expired"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sinks.files import run_folder
+from ..sinks.keyed_table import read_keyed_table
 from ..streaming import jobs
 
 
@@ -42,15 +43,8 @@ def bucketed_file_sink(spark: SparkSession, root: str, out: str | None = None,
 def queryable_latest(spark: SparkSession, root: str, out: str | None = None,
                      checkpoint: str | None = None) -> DataFrame:
     """Latest record and record count per key, kept as streaming state and
-    written in complete mode; the state is also readable by key from the
-    checkpoint with :func:`eventlens.streaming.jobs.lookup_state`."""
+    published after each batch to a table that
+    :func:`eventlens.streaming.jobs.lookup_latest` reads by key."""
     out, checkpoint = _folders(spark, "queryable_latest", out, checkpoint)
-    latest = jobs.latest_per_key(jobs.table_stream(spark, root, "numbered_events"))
-    table = f"queryable_latest_{abs(hash(out)) % 10**8}"
-    writer = latest.writeStream.outputMode("complete").format("memory").queryName(table).option(
-        "checkpointLocation", checkpoint
-    )
-    jobs.run_available(writer)
-    rows = spark.table(table)
-    rows.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    jobs.run_latest_per_key(jobs.table_stream(spark, root, "numbered_events"), out, checkpoint)
+    return read_keyed_table(spark, out)

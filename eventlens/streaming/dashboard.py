@@ -20,37 +20,30 @@ a restart neither double-counts nor loses a window.
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import scan, windows
-from ..sinks.external import local_path
 from ..sinks.keyed_table import merge_into, read_keyed_table
+from ..sinks.storage import finished
 from .jobs import parquet_folder_stream, run_available
 
 SIZE_MS, SLIDE_MS, GRACE_MS = 5000, 1000, 300_000
 
 
-def _committed(folder: str, upto: int) -> list[str]:
-    paths = []
-    for d in glob.glob(os.path.join(local_path(folder), "batch=*")):
-        if int(d.rsplit("=", 1)[1]) < upto and os.path.exists(os.path.join(d, "_SUCCESS")):
-            paths.append(d)
-    return paths
+def _committed(spark: SparkSession, folder: str, upto: int) -> list[str]:
+    return [f"{folder}/batch={n}" for n in finished(spark, folder, "batch=") if n < upto]
 
 
 def _batch(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _committed(f"{state}/seqs", batch_id)
+        seen = _committed(spark, f"{state}/seqs", batch_id)
         rows = batch.dropDuplicates(["seq"]).select("seq", "userId", "ts")
         if seen:
             rows = rows.join(spark.read.parquet(*seen), "seq", "left_anti")
         rows = rows.cache()
         rows.select("seq").write.mode("overwrite").parquet(f"{state}/seqs/batch={batch_id}")
-        marks = _committed(f"{state}/highwater", batch_id)
+        marks = _committed(spark, f"{state}/highwater", batch_id)
         prior = spark.read.parquet(*marks).agg(F.max("hw")).collect()[0][0] if marks else None
         r = scan.running(rows, "before", "ts", [], ["seq"], "max", exclusive=True)
         carried = F.greatest(F.col("before"), F.lit(prior)) if prior is not None else F.col("before")
@@ -61,7 +54,7 @@ def _batch(spark: SparkSession, state: str):
         rows.agg(F.max("ts").alias("hw")).select(F.greatest("hw", F.lit(prior)).alias("hw") if prior is not None
                                                  else "hw").write.mode("overwrite").parquet(
             f"{state}/highwater/batch={batch_id}")
-        pairs = spark.read.parquet(*_committed(f"{state}/pairs", batch_id + 1))
+        pairs = spark.read.parquet(*_committed(spark, f"{state}/pairs", batch_id + 1))
         touched = counted.select("windowStart").distinct()
         docs = windows.distinct_count_per_window(pairs.join(touched, "windowStart", "left_semi"), ["windowStart"],
                                                  "userId").select(

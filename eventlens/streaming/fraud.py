@@ -24,6 +24,7 @@ from ..functions.payments import PAYMENT_COLUMNS, PAYMENT_TYPES, accepted_paymen
 from ..operators.materialize import reuse
 from ..rules import engine, log
 from ..sinks.keyed_table import read_keyed_table, replace_with
+from ..sinks.storage import finished
 from .jobs import parquet_folder_stream, run_available
 
 LINE_SCHEMA = T.StructType(
@@ -38,18 +39,13 @@ PAYMENT_SCHEMA = T.StructType(
 )
 
 
-def _has_data(path: str) -> bool:
-    import glob
-    import os
-
-    from ..sinks.external import local_path
-
-    return bool(glob.glob(os.path.join(local_path(path), "batch=*", "_SUCCESS")))
+def _has_data(spark: SparkSession, path: str) -> bool:
+    return bool(finished(spark, path, "batch="))
 
 
 def refresh(spark: SparkSession, state: str) -> None:
     """Rebuild alerts, exports and latency from the committed inputs."""
-    if not _has_data(f"{state}/rules") or not _has_data(f"{state}/payments"):
+    if not _has_data(spark, f"{state}/rules") or not _has_data(spark, f"{state}/payments"):
         return
     rules = spark.read.schema(RULE_SCHEMA).parquet(f"{state}/rules/batch=*")
     payments = spark.read.schema(PAYMENT_SCHEMA).parquet(f"{state}/payments/batch=*")

@@ -20,28 +20,31 @@ from ..functions import binary
 from ..functions.text import whitespace_tokens
 from ..operators.statemachine import STATES, TRANSITIONS, transition_tables
 from ..functions.binary import EVENT_TYPES
+from ..sinks.keyed_table import merge_into, read_keyed_table
 
 
-def run_available(writer, timeout_s: float = 600.0) -> None:
+def run_available(writer, timeout_s: float | None = None) -> None:
     """Start a configured ``DataStreamWriter`` with an available-now trigger
-    and wait until it has consumed its input."""
+    and wait until it has consumed its input.  With a time limit, a run that
+    is not done by then is stopped and raises ``TimeoutError``; the next run
+    goes on from its checkpoint."""
     query = writer.trigger(availableNow=True).start()
     try:
-        query.awaitTermination(timeout_s)
+        done = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    if not done:
+        raise TimeoutError(f"the stream had not consumed its input after {timeout_s} s")
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A parquet table (or a folder of its parts) read as a stream."""
     schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def parquet_folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
@@ -53,7 +56,7 @@ def parquet_folder_stream(spark: SparkSession, folder: str, schema, max_files: i
 
 def line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Text files added to ``folder`` as a stream of lines (``value``)."""
-    reader = spark.readStream
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.text(folder)
@@ -168,11 +171,19 @@ def latest_per_key(events: DataFrame) -> DataFrame:
     )
 
 
-def lookup_state(spark: SparkSession, checkpoint: str, key: int) -> DataFrame:
-    """Read one key's aggregation state from the checkpoint, from outside
-    the running query (the state-store reader)."""
-    state = spark.read.format("statestore").option("operatorId", 1).load(checkpoint)
-    return state.where(F.col("key.key") == key)
+def run_latest_per_key(events: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep ``latest_per_key`` up to date in a keyed table that others can read."""
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        merge_into(changed.sparkSession, table, changed, ["key"])
+
+    writer = latest_per_key(events).writeStream.outputMode("update").foreachBatch(publish)
+    run_available(writer.option("checkpointLocation", checkpoint))
+
+
+def lookup_latest(spark: SparkSession, table: str, key: int) -> DataFrame:
+    """The row of one key for the records read so far, from outside the job."""
+    return read_keyed_table(spark, table).where(F.col("key") == key)
 
 
 def sql_over_stream(spark: SparkSession, events: DataFrame, view: str = "behaviour_stream") -> DataFrame:

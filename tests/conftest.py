@@ -1,58 +1,5 @@
-"""Shared Spark session and table folders for the tests.
+"""Fixtures of all tests."""
 
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+from .session import data_dir, scratch, sf001, spark, tiny
 
-from __future__ import annotations
-
-import os
-import sys
-import tempfile
-
-import pytest
-
-REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-
-    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
-    if REPO not in sys.path:
-        sys.path.insert(0, REPO)
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("eventlens-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "6g")
-        .getOrCreate()
-    )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-test-ck-"))
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_dir(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def tiny() -> str:
-    return os.path.join(data_dir(), "sf0.001")
-
-
-@pytest.fixture
-def scratch(tmp_path) -> str:
-    return str(tmp_path)
+__all__ = ["data_dir", "scratch", "sf001", "spark", "tiny"]
