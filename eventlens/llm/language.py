@@ -83,10 +83,16 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on up to ``per_language`` labelled texts of each language, chosen by
-    the hash of their text.  Rows without text or language are passed over; a
+    the hash of their row.  Rows without text or language are passed over; a
     model fitted on nothing answers ``und``."""
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+    chance = (F.xxhash64(*labelled.columns).cast("double") / 2.0**64) + 0.5
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), chance.alias("chance")).where("text is not null and lang is not null")
+    # One count per language tells how many rows to let through, so that hardly more than the sample is shuffled.
+    share = {name: 2.0 * per_language / n for name, n in rows.groupBy("lang").count().collect()}
+    if share:
+        shares = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))
+        rows = rows.where(F.col("chance") < shares[F.col("lang")])
+    pick = Window.partitionBy("lang").orderBy("chance", "text")
     rows = rows.withColumn("rank", F.row_number().over(pick)).where(F.col("rank") <= per_language).select("text", "lang")
 
     def count(batch: pa.RecordBatch) -> dict:
