@@ -21,6 +21,7 @@ from ..functions.text import whitespace_tokens
 from ..operators.statemachine import STATES, TRANSITIONS, transition_tables
 from ..functions.binary import EVENT_TYPES
 from ..sinks.keyed_table import merge_into, read_keyed_table
+from ..sinks.storage import is_folder
 
 
 def run_available(writer, timeout_s: float | None = None) -> None:
@@ -40,11 +41,13 @@ def run_available(writer, timeout_s: float | None = None) -> None:
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A parquet table (or a folder of its parts) read as a stream."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema)
+    table = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)  # streams read folders only
 
 
 def parquet_folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
