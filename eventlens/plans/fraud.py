@@ -40,7 +40,7 @@ def replay(spark: SparkSession, root: str, payments: DataFrame | None = None) ->
 
 
 def _alerts(r: Replay) -> DataFrame:
-    lookback = engine.rule_lookback_aggregate(r.fanout, r.pieces)
+    lookback = engine.rule_lookback_aggregate(r.fanout)
     resets = engine.rule_count_with_reset(r.fanout)
     return engine.rule_alerts(lookback, resets, r.fanout)
 
@@ -72,7 +72,7 @@ def dynamic_key_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_lookback_aggregate(spark: SparkSession, root: str) -> DataFrame:
     r = replay(spark, root)
-    return engine.rule_lookback_aggregate(r.fanout, r.pieces).select(
+    return engine.rule_lookback_aggregate(r.fanout).select(
         "transactionId", "ruleId", "groupKey", "aggValue"
     )
 

@@ -54,7 +54,7 @@ def refresh(spark: SparkSession, state: str) -> None:
     versions = log.rule_versions(changelog)
     pieces = reuse(engine.rule_pieces(changelog, versions))
     fanout = engine.dynamic_key_fanout(payments, pieces)
-    lookback = engine.rule_lookback_aggregate(fanout, pieces)
+    lookback = engine.rule_lookback_aggregate(fanout)
     alerts = engine.rule_alerts(lookback, engine.rule_count_with_reset(fanout), fanout)
     full = engine.alerts_with_payloads(alerts, fanout)
     alert_json = F.to_json(F.struct("ruleId", "groupKey", "triggeringValue", *PAYMENT_COLUMNS))

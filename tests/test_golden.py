@@ -158,14 +158,14 @@ def test_lookback_sum_with_ties(spark):
     pays = [(i + 1, t, 7, 8, Decimal(a), "CSH", 1000 + i) for i, (t, a) in
             enumerate([(0, "10"), (0, "20"), (60000, "5"), (60001, "1")])]
     fan, pieces = _engine(spark, [(0, "1,(active),(payeeId),(paymentAmount),(sum),(>),(0),(1)")], pays)
-    got = engine.rule_lookback_aggregate(fan, pieces).orderBy("transactionId").collect()
+    got = engine.rule_lookback_aggregate(fan).orderBy("transactionId").collect()
     assert [int(r["aggValue"]) for r in got] == [10, 30, 35, 6]
 
 
 def test_lookback_average_rounds_half_up(spark):
     pays = [(1, 0, 7, 8, Decimal("0.01"), "CSH", 10), (2, 1, 7, 8, Decimal("0.02"), "CSH", 11)]
     fan, pieces = _engine(spark, [(0, "1,(active),(payeeId),(paymentAmount),(avg),(>),(0),(1)")], pays)
-    got = engine.rule_lookback_aggregate(fan, pieces).orderBy("transactionId").collect()
+    got = engine.rule_lookback_aggregate(fan).orderBy("transactionId").collect()
     assert [r["aggValue"] for r in got] == [Decimal("0.01"), Decimal("0.02")]
 
 
