@@ -9,6 +9,7 @@ all-against-all inside one sort-merge group.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -103,36 +104,35 @@ def async_enrich(
     lookup: Callable[[int], str] = key_mod_lookup,
     capacity: int = 20,
     timeout_s: float = 10.0,
-    ordered: bool = True,
     out: str = "result",
 ) -> DataFrame:
     """Enrich rows through a slow per-row lookup with at most ``capacity``
-    calls in flight per task and a per-call timeout.
+    calls in flight per task and a timeout per call, in input order.
 
-    Runs in ``mapInPandas``: each Arrow batch is fanned out to a thread pool;
-    ordered mode returns results in input order.  A call that exceeds the
-    timeout yields null for that row (it is never dropped or repeated).
+    A call's clock starts when the call does, so waiting for a free place does
+    not count.  A call that exceeds the timeout yields null for its row (it is
+    never dropped or repeated) and keeps its place until it returns.
     """
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def call(key: int, began: cf.Future) -> str:
+            began.set_result(time.monotonic())
+            return lookup(key)
+
+        def result(began: cf.Future, answer: cf.Future) -> str | None:
+            left = began.result() + timeout_s - time.monotonic()
+            try:
+                return answer.result(timeout=max(left, 0))
+            except cf.TimeoutError:
+                return None
+
         with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
             for pdf in batches:
-                keys = pdf[column].tolist()
-                results: list[str | None] = [None] * len(keys)
-                futures = {pool.submit(lookup, int(k)): i for i, k in enumerate(keys) if k is not None}
-                if ordered:
-                    for fut, i in futures.items():
-                        try:
-                            results[i] = fut.result(timeout=timeout_s)
-                        except cf.TimeoutError:
-                            results[i] = None
-                else:
-                    try:
-                        for fut in cf.as_completed(futures, timeout=timeout_s * max(1, len(futures) / capacity)):
-                            results[futures[fut]] = fut.result()
-                    except cf.TimeoutError:
-                        pass
-                yield pdf.assign(**{out: results})
+                calls = []
+                for key in pdf[column].tolist():
+                    began = cf.Future()
+                    calls.append(None if pd.isna(key) else (began, pool.submit(call, int(key), began)))
+                yield pdf.assign(**{out: [c and result(*c) for c in calls]})
 
     return df.mapInPandas(run, schema)

@@ -9,13 +9,11 @@ runs as a sorted per-key sweep in pandas.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from . import scan
 
@@ -173,34 +171,7 @@ def window_coverage_audit(
     return out.withColumn("windowStart", F.timestamp_millis("windowStart"))
 
 
-_TOP_SPEED = T.StructType(
-    [
-        T.StructField("fireSeq", T.LongType()),
-        T.StructField("carId", T.IntegerType()),
-        T.StructField("speed", T.IntegerType()),
-        T.StructField("distance", T.DoubleType()),
-        T.StructField("ts", T.LongType()),
-    ]
-)
-
-
-def _top_speed_sweep(pdf: pd.DataFrame, trigger: float, evict_ms: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-    ts = pdf["ts"].to_numpy(np.int64)
-    dist = pdf["distance"].to_numpy(np.float64)
-    speed = pdf["speed"].to_numpy(np.int64)
-    seq = pdf["seq"].to_numpy(np.int64)
-    running_max = np.maximum.accumulate(ts)
-    out = []
-    anchor = dist[0] if len(pdf) else 0.0
-    for i in range(1, len(pdf)):
-        if dist[i] - anchor > trigger:
-            anchor = dist[i]
-            lo = running_max[i] - evict_ms
-            cand = np.nonzero(ts[: i + 1] > lo)[0]
-            best = cand[np.lexsort((seq[cand], ts[cand], -speed[cand]))[0]]
-            out.append((int(seq[i]), int(pdf["carId"].iat[best]), int(speed[best]), float(dist[best]), int(ts[best])))
-    return pd.DataFrame(out, columns=[f.name for f in _TOP_SPEED.fields])
+_TOP_SPEED = "fireSeq long, carId int, anchorSeq long, topSeq long, speed int, distance double, ts long"
 
 
 def top_speed_windowing(
@@ -209,8 +180,26 @@ def top_speed_windowing(
     """Each time a car has gone more than ``trigger_m`` beyond the last
     anchor, its fastest reading among the readings so far within
     ``evict_ms`` of the newest time seen (earliest, then lowest seq, on
-    ties).  The anchor recurrence is sequential per car."""
-    cols = df.select("seq", key, "speed", "distance", "ts")
-    return cols.groupBy(key).applyInPandas(
-        lambda pdf: _top_speed_sweep(pdf, trigger_m, evict_ms), _TOP_SPEED
-    )
+    ties), with the anchor.  The recurrence is sequential per car; readings
+    stream past in order and only those young enough to be reported are held.
+    """
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        car = None
+        for pdf in batches:
+            fired = []
+            for seq, row_car, speed, distance, ts in pdf.itertuples(index=False, name=None):
+                if row_car != car:
+                    car, anchor, anchor_seq, newest, young = row_car, distance, seq, ts, []
+                newest = max(newest, ts)
+                young = [r for r in young if r[1] > newest - evict_ms]
+                if ts > newest - evict_ms:
+                    young.append((-speed, ts, seq, distance))
+                if distance - anchor > trigger_m:
+                    top = min(young)
+                    fired.append((seq, car, anchor_seq, top[2], -top[0], top[3], top[1]))
+                    anchor, anchor_seq = distance, seq
+            yield pd.DataFrame(fired, columns=[c.split()[0] for c in _TOP_SPEED.split(", ")])
+
+    rows = df.select("seq", key, "speed", "distance", "ts").repartition(key).sortWithinPartitions(key, "seq")
+    return rows.mapInPandas(walk, _TOP_SPEED)

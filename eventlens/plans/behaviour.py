@@ -38,28 +38,38 @@ def late_event_flags(spark: SparkSession, root: str) -> DataFrame:
     return flagged.select("seq", "userId", "ts", "windowStart", "isLate")
 
 
-def late_event_split(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Flag each row late or on time, write the late rows to their own
-    output and the on-time counts per user and window to another; returns
-    the flags.  The flagged rows are materialized once for both outputs."""
-    folder = folder or run_folder(spark, "late_event_split")
+def _split_late(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write late rows to ``folder``/late and on-time counts per user and window
+    to ``folder``/on_time_counts; returns the flagged rows, materialized once
+    for both."""
     flagged = reuse(late_event_flags(spark, root))
     flagged.where("isLate").write.mode("overwrite").parquet(f"{folder}/late")
     flagged.where(~F.col("isLate")).groupBy("userId", "windowStart").agg(
-        F.count(F.lit(1)).alias("events")
+        F.count(F.lit(1)).alias("events"), F.min("ts").alias("firstTs"), F.max("ts").alias("lastTs")
     ).write.mode("overwrite").parquet(f"{folder}/on_time_counts")
     return flagged
 
 
-def late_event_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The two outputs of the late split: late rows, and on-time counts per
-    user and window."""
-    flagged = late_event_flags(spark, root)
-    late = flagged.where("isLate")
-    on_time = flagged.where(~F.col("isLate")).groupBy("userId", "windowStart").agg(
-        F.count(F.lit(1)).alias("events")
+def late_event_split(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Flag each row late or on time and write both outputs of the split."""
+    return _split_late(spark, root, folder or run_folder(spark, "late_event_split"))
+
+
+def late_event_outputs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The two outputs of the late split as written, in one result."""
+    folder = folder or run_folder(spark, "late_event_outputs")
+    _split_late(spark, root, folder)
+    late = spark.read.parquet(f"{folder}/late").select(
+        F.lit("late").alias("output"), "seq", "userId", "windowStart", F.lit(1).cast("long").alias("events"),
+        F.col("ts").alias("firstTs"), F.col("ts").alias("lastTs"),
+    )
+    on_time = spark.read.parquet(f"{folder}/on_time_counts").withColumns(
+        {"output": F.lit("onTime"), "seq": F.lit(None).cast("long")}
+    )
+    return late.unionByName(on_time).select(
+        "output", "seq", "userId", "windowStart", (F.col("windowStart") + 3000).alias("windowEnd"), "events",
+        "firstTs", "lastTs",
     )
-    return late, on_time
 
 
 def allowed_lateness(spark: SparkSession, root: str) -> DataFrame:

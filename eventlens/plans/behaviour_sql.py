@@ -139,3 +139,12 @@ SELECT CAST(userId AS VARCHAR) AS docId, max(seq) AS seq, arg_max(itemId, seq) A
 FROM b WHERE userId IS NOT NULL GROUP BY userId"""
 
 JSON_FEED_SINK_SQL = None
+
+LATE_EVENT_OUTPUTS_SQL = f"""
+WITH s AS ({LATE_EVENT_SPLIT_SQL})
+SELECT 'late' AS output, seq, userId, windowStart, windowStart + 3000 AS windowEnd, 1 AS events, ts AS firstTs,
+       ts AS lastTs
+FROM s WHERE isLate
+UNION ALL
+SELECT 'onTime', NULL, userId, windowStart, windowStart + 3000, count(*), min(ts), max(ts)
+FROM s WHERE NOT isLate GROUP BY userId, windowStart"""

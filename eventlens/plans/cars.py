@@ -18,7 +18,14 @@ def count_window_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_speed_windowing(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.top_speed_windowing(readings(spark, root))
+    firings = sequences.top_speed_windowing(readings(spark, root))
+    return firings.select("fireSeq", "carId", "speed", "distance", "ts")
+
+
+def top_speed_windowing_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Every top-speed firing with the readings that explain it."""
+    firings = sequences.top_speed_windowing(readings(spark, root))
+    return firings.select("fireSeq", "carId", "anchorSeq", "topSeq", "speed")
 
 
 def ascending_watermark(spark: SparkSession, root: str) -> DataFrame:

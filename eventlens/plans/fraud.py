@@ -85,6 +85,32 @@ def rule_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _alerts(replay(spark, root))
 
 
+def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How often each rule version would have alerted, for how many payees and
+    on how much money, had it been active over the whole payment history."""
+    versions = rule_versions(spark, root)
+    # A number per version stands in for the rule id, so that versions of one rule stay apart.
+    numbered = reuse(versions.withColumn("no", F.row_number().over(Window.orderBy("ruleId", "validFrom"))))
+    trials = numbered.withColumns({
+        "ruleId": F.col("no"), "ruleState": F.lit("ACTIVE"), "pieceFrom": F.lit(-(2**63)),
+        "pieceTo": F.lit(None).cast("long"), "histStart": F.lit(0).cast("long"),
+    }).drop("no")
+    payments = read_table(spark, root, "payments")
+    fanout = engine.dynamic_key_fanout(payments, trials)
+    alerts = engine.rule_alerts(
+        engine.rule_lookback_aggregate(fanout), engine.rule_count_with_reset(fanout), fanout
+    ).select(F.col("ruleId").alias("no"), "transactionId")
+    paid = payments.dropDuplicates(["transactionId"]).select("transactionId", "payeeId", "paymentAmount")
+    totals = alerts.join(paid, "transactionId").groupBy("no").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_distinct("payeeId").alias("payees"),
+        F.sum("paymentAmount").alias("amount"),
+    )
+    return numbered.join(totals, "no", "left").select(
+        "ruleId", "validFrom", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("alerts", "payees")],
+        F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"),
+    )
+
+
 def export_alerts_json(spark: SparkSession, root: str) -> DataFrame:
     """Alerts as JSON messages with the rule version and the payment."""
     r = replay(spark, root)

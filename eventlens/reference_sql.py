@@ -9,6 +9,7 @@ from __future__ import annotations
 from .plans import (
     behaviour_sql,
     cars_sql,
+    customers_sql,
     machines_sql,
     numbered_sql,
     orders_sql,
@@ -20,6 +21,7 @@ from .rules import reference_sql as rules_sql
 
 _MODULES = [
     rules_sql, behaviour_sql, orders_sql, payments_sql, machines_sql, numbered_sql, text_sql, cars_sql, streams_sql,
+    customers_sql,
 ]
 
 

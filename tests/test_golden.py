@@ -5,6 +5,7 @@ All rows here are made up for the test.
 
 from __future__ import annotations
 
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -57,6 +58,17 @@ def test_top_speed_fires_past_trigger(spark):
     df = spark.createDataFrame(rows, "seq long, carId int, speed int, distance double, ts long")
     got = sequences.top_speed_windowing(df).orderBy("fireSeq").collect()
     assert [(r["fireSeq"], r["ts"]) for r in got] == [(3, 1000), (4, 4000)]
+    assert [(r["anchorSeq"], r["topSeq"]) for r in got] == [(1, 1), (3, 4)]
+
+
+def test_waiting_for_a_place_is_not_a_lookup_timeout(spark):
+    def lookup(n):
+        time.sleep(1.5 if n == 0 else 0.05)
+        return str(n)
+
+    df = spark.createDataFrame([(i,) for i in range(20)], "n long").coalesce(1)
+    got = joins.async_enrich(df, "n", lookup, capacity=1, timeout_s=1.0).collect()
+    assert [r["result"] for r in got] == [None] + [str(i) for i in range(1, 20)]
 
 
 def test_sessions_join_at_exactly_one_gap(spark):

@@ -8,9 +8,11 @@ widths so every two-level scan and bucketed frame really splits.
 from __future__ import annotations
 
 import random
+import sys
 from decimal import ROUND_HALF_UP, Decimal
 
 from eventlens.operators import patterns, statemachine
+from eventlens.plans import fraud
 from eventlens.rules import engine, log
 
 PAY_SCHEMA = (
@@ -115,6 +117,21 @@ def test_rule_engine_matches_sequential_model(spark):
         assert got == _model(rows), f"seed {seed}"
 
 
+def test_backtest_tries_each_version_alone(spark, scratch, monkeypatch):
+    rows = _payments(3)
+    spark.createDataFrame(rows, PAY_SCHEMA).write.parquet(f"{scratch}/payments.parquet")
+    spark.createDataFrame(RULE_LINES, "seq long, line string").write.parquet(f"{scratch}/rule_log.parquet")
+    got = {(r["ruleId"], r["validFrom"]): (r["alerts"], r["payees"], r["amount"])
+           for r in fraud.rule_backtest(spark, scratch).collect()}
+    want, paid = {}, {r[0]: r for r in rows}
+    versions = [(seq, line) for seq, line in RULE_LINES if "(active)" in line or "(pause)" in line]
+    for seq, line in versions:
+        monkeypatch.setattr(sys.modules[__name__], "RULE_LINES", [(0, line.replace("pause", "active"))])
+        hits = [paid[tx] for _, tx, _ in _model(rows)]
+        want[int(line[0]), seq] = (len(hits), len({r[2] for r in hits}), sum((r[4] or 0 for r in hits), Decimal(0)))
+    assert got == want
+
+
 def test_state_machine_matches_sequential_walk(spark):
     rnd = random.Random(5)
     letters = "abcdefg"

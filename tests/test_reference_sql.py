@@ -8,12 +8,12 @@ import os
 import pytest
 
 from eventlens import reference_sql
-from eventlens.plans import behaviour, cars, fraud, machines, numbered, orders, payments, text
+from eventlens.plans import behaviour, cars, customers, fraud, machines, numbered, orders, payments, streams, text
 
 from .compare import diff, duck, duck_rows, spark_rows
 from .conftest import data_dir
 
-_PLANS = [fraud, behaviour, orders, payments, machines, numbered, text, cars]
+_PLANS = [fraud, behaviour, orders, payments, machines, numbered, text, cars, customers, streams]
 
 
 def _job(name):
