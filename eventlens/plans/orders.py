@@ -213,9 +213,10 @@ def nested_orders_to_csv(spark: SparkSession, root: str, path: str | None = None
     return lines
 
 
-def order_revenue_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly revenue of accepted orders; unreadable messages are counted in
-    the same pass as an observed metric (``dropped_messages``)."""
+def order_revenue_hourly(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Hourly revenue of accepted orders, written to ``folder``/hourly; unreadable
+    messages are counted in the same pass and written to ``folder``/metrics."""
+    folder = folder or files.run_folder(spark, "order_revenue_hourly")
     parsed = order_fns.ingest_nested_orders(read_table(spark, root, "order_messages"))
     obs = Observation("order_messages")
     parsed = parsed.observe(obs, F.sum((~F.col("accepted")).cast("long")).alias("dropped"))
@@ -226,8 +227,11 @@ def order_revenue_hourly(spark: SparkSession, root: str) -> DataFrame:
         F.sum("linkPrice").cast("decimal(38,2)").alias("linkRevenue"),
         F.sum(F.col("orderItemId").isNull().cast("long")).alias("withoutItems"),
     )
-    return g.select(F.timestamp_millis("ws").alias("windowStart"), "orders", "itemRevenue", "linkRevenue",
-                    "withoutItems")
+    g.select(
+        F.timestamp_millis("ws").alias("windowStart"), "orders", "itemRevenue", "linkRevenue", "withoutItems"
+    ).write.parquet(f"{folder}/hourly")
+    spark.createDataFrame([(obs.get["dropped"] or 0,)], "dropped long").write.parquet(f"{folder}/metrics")
+    return spark.read.parquet(f"{folder}/hourly")
 
 
 def keyed_tick_table(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.orders import parse_order
 from eventlens.functions.payments import parse_payment_line
-from eventlens.plans import streams
+from eventlens.plans import orders, streams
 from eventlens.rules.engine import _half_up_avg
 from eventlens.sinks.keyed_table import merge_into, read_keyed_table, replace_with
 from eventlens.streaming import jobs
@@ -36,8 +36,9 @@ def test_orders_need_a_text_id_and_nothing_behind(spark, key, rest, accepted):
 
 
 def test_average_is_rounded_once(spark):
-    rows = spark.sql("SELECT CAST(3014999.99 AS DECIMAL(38,6)) AS total, 3000000L AS n UNION ALL SELECT -1.01, 2L")
-    assert sorted(str(r[0]) for r in rows.select(_half_up_avg(F.col("total"), F.col("n")).cast("decimal(18,2)")).collect()) == ["-0.51", "1.00"]
+    rows = spark.sql("SELECT CAST(301499999 AS DECIMAL(30,0)) AS cents, 3000000L AS n UNION ALL SELECT -101, 2L")
+    means = rows.select(_half_up_avg(F.col("cents"), F.col("n"))).collect()
+    assert sorted(int(r[0]) for r in means) == [-51, 100]
 
 
 def test_unfinished_version_is_passed_over(spark, scratch):
@@ -81,3 +82,15 @@ def test_only_line_feeds_end_lines(spark, scratch):
         f.write("a\rb\nc\n")
     jobs.copy_lines(spark, *(os.path.join(scratch, x) for x in ("in", "out", "ck")))
     assert sorted(r[0] for r in spark.read.parquet(os.path.join(scratch, "out")).collect()) == ["a\rb", "c"]
+
+
+def test_unreadable_orders_are_counted(spark, scratch):
+    good = '{"transactionId": "a", "orderTime": "2026-05-01T10:00:00Z", "orderItems": null}'
+    rows = [(1, good), (2, "{broken"), (3, "no order")]
+    messages = spark.createDataFrame(rows, "seq long, value string")
+    messages.selectExpr("seq", "timestamp_millis(0) AS receivedAt", "value").write.parquet(
+        f"{scratch}/order_messages.parquet"
+    )
+    hourly = orders.order_revenue_hourly(spark, scratch, f"{scratch}/out").collect()
+    assert [r["orders"] for r in hourly] == [1]
+    assert spark.read.parquet(f"{scratch}/out/metrics").first()["dropped"] == 2
