@@ -75,13 +75,13 @@ def test_banded_distance(most):
 
 
 def test_dropped_lines_equal_comparing_all_pairs(docs, rows):
-    lines = [(r[0], r[1], k, x) for r in dict.fromkeys(rows) for k, x in enumerate((r[1] or "").split("\n")) if len(x) >= 40]
+    lines = [(r[0], r[1], k, x) for r in dict.fromkeys(rows) for k, x in enumerate((r[1] or "").split("\n")) if x.strip()]
     lines.sort(key=lambda x: (x[0] is not None, x[0] or 0, x[2]))
     group = list(range(len(lines)))
     for i in range(len(lines)):
         for j in range(i):
             a, b = lines[i][3], lines[j][3]
-            if a == b or abs(len(a) - len(b)) <= 2 and _distance(a[:400], b[:400]) <= 2 and _distance(a[-400:], b[-400:]) <= 2:
+            if a == b or min(len(a), len(b)) >= 18 and abs(len(a) - len(b)) <= 2 and _distance(a[:400], b[:400]) <= 2 and _distance(a[-400:], b[-400:]) <= 2:
                 old, new = sorted((group[i], group[j]), reverse=True)
                 group = [new if g == old else g for g in group]
     want, seen = Counter(), set()
@@ -94,6 +94,12 @@ def test_dropped_lines_equal_comparing_all_pairs(docs, rows):
     assert found.count() == len(rows)
 
 
+def test_short_lines_that_repeat_go(spark):
+    texts = ["Some rights reserved.\n\nYes.\none", "Some rights reserved.\n\nYes.\ntwo", "Some right reserved!\n\nYet.\none"]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_dropped) for r in found.collect()} == {0: (texts[0], 0), 1: ("\ntwo", 2), 2: ("\nYet.", 2)}
+
+
 def test_empty_tables(spark, none):
     assert near_duplicates.link_near_duplicates(none).count() == 0
     assert line_dedup.drop_repeated_lines(none).count() == 0
