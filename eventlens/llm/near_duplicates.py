@@ -122,21 +122,14 @@ def _verify(blocks: Iterator[tuple[pa.Table, pa.Table | None]], similarity: floa
             yield record_batch(dict(zip(_LINKS.names, map(list, zip(*rows)))), _LINKS)
 
 
-def link_near_duplicates(
-    docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS, recall: float = RECALL, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """doc_id, ``text_id`` (equal for equal n-gram sets), ``class_id`` and
-    ``n_links`` for each row of ``docs``.
-
-    Two documents are linked if the Jaccard similarity of their word n-gram
-    sets is at least ``similarity``; ``n_links`` counts the other rows that a
-    row is linked to.  A class is what links join; its id is its smallest
-    doc_id.  Null, empty and blank texts have no n-grams and stay alone.
-    """
+def _linked(docs: DataFrame, similarity: float, words: int, recall: float, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, content, node, head, n_links) for each row of ``docs``; head is
+    the first row of its class, rows without an id last, and null if the text
+    has no n-grams."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("content"))
     signed = reuse(_signatures(docs, words, *bands_for(similarity, recall)))
     texts = signed.where(F.size("bands") > 0).groupBy("node")
-    texts = texts.agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "content")).alias("shown"), F.count("*").alias("copies"))
+    texts = texts.agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "content")).alias("shown"), F.count("*").alias("copies"))
 
     shown = signed.select("node", F.explode("bands").alias("band"))
     shared = shown.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
@@ -151,10 +144,24 @@ def link_near_duplicates(
     classes = connected(checked.where("a is not null").select("a", "b"))
 
     named = texts.join(classes, "node", "left").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    heads = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    named = named.join(heads, "root").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    rows = signed.select("doc_id", "node").join(named, "node", "left")
-    return rows.select("doc_id", F.col("node").alias("text_id"), F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    heads = named.groupBy("root").agg(F.min("shown").alias("head"))
+    named = named.join(heads, "root").select("node", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return signed.select("doc_id", "content", "node").join(named, "node", "left")
+
+
+def link_near_duplicates(
+    docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS, recall: float = RECALL, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """doc_id, ``text_id`` (equal for equal n-gram sets), ``class_id`` and
+    ``n_links`` for each row of ``docs``.
+
+    Two documents are linked if the Jaccard similarity of their word n-gram
+    sets is at least ``similarity``; ``n_links`` counts the other rows that a
+    row is linked to.  A class is what links join; its id is its smallest
+    doc_id.  Null, empty and blank texts have no n-grams and stay alone.
+    """
+    rows = _linked(docs, similarity, words, recall, doc_id, text)
+    return rows.select("doc_id", F.col("node").alias("text_id"), F.coalesce("head.doc_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +171,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest
-    id.  Documents without an id stay; of rows repeated as a whole, one stays."""
-    copies = link_near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    id, and of texts that share it the one with the smallest hash.  Documents
+    without an id stay only if no other in their class has one.  Of rows
+    repeated as a whole, one stays."""
+    first = F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.col("content") == F.col("head.content"))
+    copies = _linked(docs, SIMILARITY, WORDS, RECALL, "doc_id", "text").where(F.col("head").isNotNull() & ~first).select("doc_id", "content").distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.content"))
+    return docs.alias("d").join(copies.alias("c"), same, "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])

@@ -47,7 +47,15 @@ def test_one_document_of_each_class_stays(spark, docs, rows):
     ids = Counter(r.doc_id for r in kept.collect())
     assert kept.columns == docs.columns
     assert ids[60] == 1 and not any(ids[i] for i in range(61, 78))
-    assert ids[3] == 1 and ids[5] == 1 and ids[None] == 2
+    assert ids[3] == 1 and ids[5] == 1 and ids[None] == 1
+
+
+def test_copies_are_told_apart_by_id_and_text(spark, none):
+    first, other, lone = (" ".join(f"{w}{k}" for k in range(12)) for w in "abc")
+    rows = [(1, first), (2, first), (2, other), (None, first), (None, lone), (None, lone + " end"), (None, None)]
+    table = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], none.schema)
+    kept = [(r.doc_id, r.text) for r in near_duplicates.without_near_duplicates(spark, table, "").collect()]
+    assert len(kept) == 4 and {(1, first), (2, other), (None, None)} < set(kept)
 
 
 def test_bands_reach_the_recall():
