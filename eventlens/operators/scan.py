@@ -96,6 +96,15 @@ def running_many(
     return j.drop(*drop)
 
 
+def largest_from_here(df: DataFrame, out: str, value: str, keys: Sequence[str], order: str, width: int) -> DataFrame:
+    """Add ``out`` = largest ``value`` over the rows of the same ``keys`` whose
+    numeric ``order`` is that of the row or later."""
+    at = [*keys, order]
+    peers = df.groupBy(*at).agg(F.max(value).alias("__most")).withColumn("__back", -F.col(order))
+    peers = running(peers, out, "__most", keys, ["__back"], "max", width)
+    return df.withColumn("__at", F.struct(*at)).join(peers.select(F.struct(*at).alias("__at"), out), "__at").drop("__at")
+
+
 def row_number(
     df: DataFrame, out: str, keys: Sequence[str], order: Sequence[str], width: int = SEQ_BUCKET
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.payments import PAYMENT_COLUMNS
+from ..operators import scan
 from ..operators.materialize import reuse
 from ..rules import engine, log
 from ..sinks.files import run_folder
@@ -214,8 +215,8 @@ def rule_history_retention(spark: SparkSession, root: str) -> DataFrame:
     g = f.join(widest, "transactionId").withColumn("cleanupTime", cleanup).withColumn(
         "retainFrom", F.col("cleanupTime") - F.col("widestMinutes").cast("long") * 60000
     )
-    since = Window.partitionBy("ruleId", "groupKey").orderBy("ingestionTimestamp").rangeBetween(0, Window.unboundedFollowing)
-    return g.withColumn("lastRetainFrom", F.max("retainFrom").over(since)).select(
+    g = scan.largest_from_here(g, "lastRetainFrom", "retainFrom", ["ruleId", "groupKey"], "ingestionTimestamp", 3_600_000)
+    return g.select(
         "ruleId", "groupKey", "transactionId", "eventTime", "cleanupTime", "widestMinutes", "retainFrom",
         (F.col("eventTime") < F.col("lastRetainFrom")).alias("expired"),
     )

@@ -169,3 +169,19 @@ def test_pair_match_matches_waiting_lists(spark):
             if action == first:
                 lst.append(seq)
     assert got == sorted(want)
+
+
+def test_retained_history_splits_hot_keys(spark, tiny):
+    """The job's verdicts equal one window over each whole key, which its plan does without."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from eventlens.plans import fraud
+
+    found = fraud.rule_history_retention(spark, tiny)
+    assert "windowspecdefinition(ruleId" not in found._jdf.queryExecution().optimizedPlan().toString()
+    arrived = spark.read.parquet(f"{tiny}/payments.parquet").select("transactionId", "ingestionTimestamp").distinct()
+    since = Window.partitionBy("ruleId", "groupKey").orderBy("ingestionTimestamp").rangeBetween(0, Window.unboundedFollowing)
+    want = F.col("eventTime") < F.max("retainFrom").over(since)
+    counts = found.join(arrived, "transactionId").select("expired", want.alias("want")).groupBy("expired", "want").count().collect()
+    assert counts and all(r.expired == r.want for r in counts)
