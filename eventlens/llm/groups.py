@@ -26,30 +26,65 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+#: Links handled by one task, and links that are joined at once within it.
+_TASK_LINKS = 20_000
+_CHUNK_LINKS = 1 << 20
+
+
+def _joined_within(links: DataFrame) -> DataFrame:
+    """Links of each node to the smallest one that it is linked to within its partition."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in [*batches, None]:
+            if batch is not None:
+                held.append(np.column_stack([c.to_numpy() for c in batch.columns]))
+            if held and (batch is None or sum(map(len, held)) >= _CHUNK_LINKS):
+                nodes, at = np.unique(np.concatenate(held), return_inverse=True)
+                root = np.arange(len(nodes))
+                at = at.reshape(-1, 2)
+                while True:
+                    # Both ends take the smaller root, and roots follow their own.
+                    low = np.minimum(root[at[:, 0]], root[at[:, 1]])
+                    new = root.copy()
+                    for side in (0, 1):
+                        np.minimum.at(new, root[at[:, side]], low)
+                        np.minimum.at(new, at[:, side], low)
+                    new = new[new]
+                    if (new == root).all():
+                        break
+                    root = new
+                moved = np.flatnonzero(root != np.arange(len(nodes)))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], names=["a", "b"])
+                held = []
+
+    return links.mapInArrow(run, "a long, b long")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) for every node in ``links`` (a, b); root is the smallest
     node that it is linked to, directly or through others.
 
-    In turns, every node hands its larger and its smaller neighbours to the
-    smallest one it knows.  Chains shorten by half or more each time, and only
-    minima are kept per node, so a node with very many links costs no memory.
+    Links are first joined within each partition.  Then, in turns, each link is
+    moved on to what its lower end is linked to, and a node with several lower
+    neighbours links these among themselves.  Only minima are kept per node, so
+    a node with very many links costs no memory.  Tables of links are small
+    beside the documents and get as many tasks as their rows need.
     """
-    down = lambda df: df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    links = reuse(down(links))
+    kept = stored(_joined_within(links.where("a <> b")))
     state = None
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = down(larger)
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = reuse(down(smaller.unionByName(least.withColumnRenamed("least", "b"))))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
+        count, *now = kept.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if (count, now) == state:
             break
-        state = now
-    roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = count, now
+        tasks = 1 + count // _TASK_LINKS
+        upper = kept.groupBy("a").agg(F.min("b").alias("up"))
+        moved = kept.join(upper.withColumnRenamed("a", "b"), "b", "left").select("a", F.coalesce("up", "b").alias("b")).coalesce(tasks)
+        least = moved.groupBy("a").agg(F.min("b").alias("up"))
+        others = moved.join(least, "a").where("b <> up").select(F.col("b").alias("a"), F.col("up").alias("b"))
+        kept = stored(least.withColumnRenamed("up", "b").unionByName(others).coalesce(tasks).distinct().coalesce(tasks))
+    roots = kept.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(roots.select("root", "root").distinct().toDF("node", "root"))
 
 

@@ -83,9 +83,9 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on up to ``per_language`` labelled texts of each language, chosen by
-    the hash of their row.  Rows without text or language are passed over; a
+    the hash of text and language.  Rows without text or language are passed over; a
     model fitted on nothing answers ``und``."""
-    chance = (F.xxhash64(*labelled.columns).cast("double") / 2.0**64) + 0.5
+    chance = (F.xxhash64(text, lang).cast("double") / 2.0**64) + 0.5
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), chance.alias("chance")).where("text is not null and lang is not null")
     # One count per language tells how many rows to let through, so that hardly more than the sample is shuffled.
     share = {name: 2.0 * per_language / n for name, n in rows.groupBy("lang").count().collect()}
@@ -114,7 +114,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """``docs`` with lang_pred, score and rejected instead of any columns of
     these names.
 
-    A null text, or one without a letter, is ``und``, has score 0 and is rejected.
+    A null text, or one without a letter, is ``und``, has score 0 and is
+    rejected.  Very long texts are read whole, and repeated rows get equal
+    answers.  An empty table gives an empty one.
     """
     added = "lang_pred string, score double, rejected boolean"
     docs = docs.drop("lang_pred", "score", "rejected")

@@ -55,15 +55,18 @@ def mix(docs: DataFrame, size: F.Column, source: str = "source", doc_id: str = "
     ``taken`` is how many tokens of the document the mix uses, repeats
     counted; the document at a source's cut is used in part.  Null sources
     form one source.  Rows that share a document id share its key, and the
-    cut's rest in proportion to their sizes.
+    cut's rest in proportion to their sizes.  Null, empty and blank texts have
+    size 0 and are never taken; very long ones are counted whole.  An empty
+    table gives an empty one.
     """
     docs = docs.drop("size", "source_size", "target", "taken")
-    keyed = docs.withColumns({"size": size.cast("long"), "_key": F.xxhash64(F.lit(seed), F.col(doc_id))})
-    keyed = keyed.withColumn("_range", F.shiftright("_key", 64 - _RANGE_BITS))
-    narrow = reuse(keyed.select(F.col(source).alias("source"), "_range", "_key", "size"))
+    # The given columns ride along in one, so that their names cannot clash.
+    keyed = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), size.cast("long").alias("size"), F.xxhash64(F.lit(seed), F.col(doc_id)).alias("key"))
+    keyed = keyed.withColumn("range", F.shiftright("key", 64 - _RANGE_BITS))
+    narrow = reuse(keyed.drop("row"))
 
     same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
-    ranges = narrow.groupBy("source", "_range").agg(F.sum("size").alias("size"))
+    ranges = narrow.groupBy("source", "range").agg(F.sum("size").alias("size"))
     budgets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), **targets)
     budgets = budgets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
     budgets = reuse(budgets.withColumn("rest", F.floor("target") - F.col("epochs") * F.col("source_size")))
@@ -73,21 +76,21 @@ def mix(docs: DataFrame, size: F.Column, source: str = "source", doc_id: str = "
         running = F.sum("size").over(Window.partitionBy("source").orderBy(by)) - F.col("size")
         return rows.withColumn("before", running).where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("size")))
 
-    cut = holding_cut(ranges.alias("r").join(budgets.alias("b"), same("r", "b")).select("r.*", "b.rest"), "_range")
-    within = narrow.alias("n").join(cut.alias("c"), same("n", "c") & (F.col("n._range") == F.col("c._range")))
-    within = within.select("n.source", "n._key", "n.size", (F.col("c.rest") - F.col("c.before")).alias("rest"))
-    cut = holding_cut(within.groupBy("source", "_key").agg(F.sum("size").alias("size"), F.first("rest").alias("rest")), "_key")
-    cut = cut.select("source", F.col("_key").alias("cut_key"), F.col("size").alias("cut_size"), (F.col("rest") - F.col("before")).alias("cut_rest"))
+    cut = holding_cut(ranges.alias("r").join(budgets.alias("b"), same("r", "b")).select("r.*", "b.rest"), "range")
+    within = narrow.alias("n").join(cut.alias("c"), same("n", "c") & (F.col("n.range") == F.col("c.range")))
+    within = within.select("n.source", "n.key", "n.size", (F.col("c.rest") - F.col("c.before")).alias("rest"))
+    cut = holding_cut(within.groupBy("source", "key").agg(F.sum("size").alias("size"), F.first("rest").alias("rest")), "key")
+    cut = cut.select("source", F.col("key").alias("cut_key"), F.col("size").alias("cut_size"), (F.col("rest") - F.col("before")).alias("cut_rest"))
     plan = reuse(budgets.alias("b").join(cut.alias("c"), same("b", "c"), "left").select("b.*", "cut_key", "cut_size", "cut_rest"))
 
     part = (
-        F.when(F.col("_key") < F.col("p.cut_key"), F.col("size"))
-        .when(F.col("_key") == F.col("p.cut_key"), F.floor(F.col("size") * F.col("p.cut_rest") / F.col("p.cut_size")))
+        F.when(F.col("key") < F.col("p.cut_key"), F.col("size"))
+        .when(F.col("key") == F.col("p.cut_key"), F.floor(F.col("size") * F.col("p.cut_rest") / F.col("p.cut_size")))
         .otherwise(0)
     )
-    joined = keyed.alias("d").join(plan.alias("p"), F.col(f"d.{source}").eqNullSafe(F.col("p.source")))
+    joined = keyed.alias("d").join(plan.alias("p"), same("d", "p"))
     taken = (F.col("p.epochs") * F.col("size") + part).cast("long").alias("taken")
-    return joined.select(*(F.col(f"d.`{c}`") for c in docs.columns), "d.size", "p.source_size", "p.target", taken)
+    return joined.select("d.row.*", "d.size", "p.source_size", "p.target", taken)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -101,5 +104,5 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     """The documents of the mix as often as it takes them; the one at a
     source's cut is taken whole or not at all."""
     copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    mixed = mix(docs, word_count()).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
-    return mixed.select(docs.columns)
+    mixed = mix(docs, word_count()).select(F.struct(*docs.columns).alias("row"), F.explode(F.array_repeat(F.lit(1), copies)))
+    return mixed.select("row.*")

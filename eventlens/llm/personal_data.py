@@ -13,7 +13,9 @@ from __future__ import annotations
 import functools
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +64,7 @@ def _emails(text: str) -> Iterator[Span]:
     while at >= 0:
         if found := _DOMAIN.match(text, at):
             start = at - _LOCAL.match(text[max(done, at - 256) : at][::-1]).end()
-            while start == at - 256 > done or (start > done and _LOCAL.fullmatch(text[start - 1])):
+            while start > done and _LOCAL.fullmatch(text[start - 1]):  # longer than the stretch looked at
                 start -= 1
             if start < at:
                 yield start, found.end(), "email"
@@ -205,15 +207,19 @@ def personal_spans(text: str, trees: BoostedTrees, thresholds: dict[str, float])
     """The exact spans, and all spans with those that the trees add where no
     other lies."""
     exact = exact_spans(text)
-    more = [s for s in proposals(text) if not any(a < s[1] and s[0] < b for a, b, _ in exact)]
+    # Spans by start and the furthest end up to each, to see overlaps without trying all pairs.
+    starts, ends = [s[0] for s in exact], list(accumulate((s[1] for s in exact), max))
+    more = [s for s in proposals(text) if not (before := bisect_left(starts, s[1])) or ends[before - 1] <= s[0]]
     if not more:
         return exact, exact
     p = trees.probability(np.array([features(text, s) for s in more]))
-    chosen: list[Span] = []
+    chosen: list[Span] = []  # in order, none overlapping
     for i in np.argsort(-p, kind="stable"):
         start, end, kind = more[i]
-        if p[i] >= thresholds[kind] and not any(a < end and start < b for a, b, _ in chosen):
-            chosen.append(more[i])
+        if p[i] >= thresholds[kind]:
+            place = bisect_left(chosen, (end,))
+            if not place or chosen[place - 1][1] <= start:
+                chosen.insert(place, more[i])
     return exact, sorted(exact + chosen, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -231,7 +237,9 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """doc_id, ``exact`` and ``spans`` as arrays of (start, end, kind) in code
     points, and the ``redacted`` text, for each row of ``docs``.
 
-    A null text counts as empty; repeated rows are searched each for itself.
+    A null text counts as empty; very long texts are searched whole; repeated
+    rows are searched each for itself; an empty table gives an empty one.  Other
+    columns are ignored.
     """
     trees, thresholds = judge()
 

@@ -16,9 +16,10 @@ from eventlens.llm.texts import map_batches, ngram_hashes, utf8, word_hashes
 from eventlens.sources.tables import read_table
 
 #: Largest share of a text's word characters that may lie in repeated runs of
-#: so many words (first occurrence not counted), and in repeated lines.
-RUN_LIMITS = {3: 0.45, 5: 0.25, 10: 0.15}
-LINE_LIMIT = 0.30
+#: so many words (first occurrence not counted), and in repeated lines.  Among
+#: ordinary texts with few repeated five-word runs, about 2 in 1000 lie above.
+RUN_LIMITS = {3: 0.10, 5: 0.08, 10: 0.05}
+LINE_LIMIT = 0.08
 
 MIN_WORDS = 10
 #: Percent of words in repeated five-word runs, the first ones included.
@@ -87,7 +88,8 @@ def repetition_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Returns doc_id, the counts, ``line_share`` and ``run_share`` (by run length
     of RUN_LIMITS), ``base_failed`` (too few words, or too many in repeated
     five-word runs) and ``kept``.  A null or empty text has no words, so it
-    fails.  Repeated rows are measured each for itself.
+    fails.  Very long texts are measured whole, and repeated rows each for
+    itself.  An empty table gives an empty one.  Other columns are ignored.
     """
 
     def run(batch: pa.RecordBatch) -> dict:

@@ -1,15 +1,17 @@
 """Dividing documents into shards of equal bytes by a k-d tree.
 
-Each document is a point in a space of metadata: length, source, language and
-text checksum.  The space is cut again and again along the dimension in which
-a part is widest, at the weighted median of its bytes, until every part has
-the target size.  Medians are found by sums over ever finer slices, so only a
+Each document is a point in a space of metadata: length, source and language,
+each measured by its own range in the table.  The space is cut again and again
+along the dimension in which a part is widest, at the weighted median of its
+bytes, until every part has the target size.  Documents with equal metadata
+are told apart by a hash of their text.  Medians are found by sums over ever finer slices, so only a
 few numbers per part reach the driver, and a source or group of copies of any
 size can be cut.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,8 +22,8 @@ from eventlens.sources.tables import read_table
 
 SHARDS = 40
 ROW_BYTES = 16
-#: Metadata dimensions, each scaled to 0 .. 2**20 - 1.
-DIMENSIONS = ("length", "source", "language", "content")
+#: Metadata dimensions, each scaled from its range to 0 .. 2**20 - 1.
+DIMENSIONS = ("length", "source", "language")
 _SPREAD = 1 << 20
 _SLICES = 1024
 #: Bits below a dimension's value that order documents with equal values.
@@ -45,6 +47,27 @@ def sized(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns({"size": F.length(data).cast("long") + ROW_BYTES, "text_crc32": F.crc32(data)})
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with length, source and language as numbers on a common scale.
+
+    Names become the number that their first bytes spell, after those that all
+    names begin with, so their order stays.
+    """
+    names = docs.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("source", "language") for f in (F.min, F.max)]).first()
+    numbers = {"length": F.log2("size")}
+    for c in ("source", "language"):
+        shared = len(os.path.commonprefix([(names[f"{f}_{c}"] or "").encode() for f in ("min", "max")]))
+        spelt = F.rpad(F.hex(F.substring(F.col(c).cast("binary"), shared + 1, 6)), 12, "0")
+        numbers[c] = F.coalesce(F.conv(spelt, 16, 10).cast("double") + 1, F.lit(0.0))
+    numbered = docs.withColumns(numbers)
+    ends = numbered.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in numbers for f in (F.min, F.max)]).first()
+    scale = {}
+    for c in numbers:
+        low, width = ends[f"min_{c}"] or 0.0, (ends[f"max_{c}"] or 0.0) - (ends[f"min_{c}"] or 0.0)
+        scale[c] = F.floor((F.col(c) - low) * ((_SPREAD - 1) / width if width else 0)).cast("long")
+    return numbered.withColumns(scale)
+
+
 def _key(dimension: str) -> F.Column:
     return F.shiftleft(F.col(dimension), _TIE_BITS) + F.col("tie")
 
@@ -98,47 +121,44 @@ def shard(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: s
     """``docs`` with size, text_crc32, shard and slot instead of any columns of
     these names.
 
-    ``slot`` numbers the rows of a shard from 0.  Null metadata is a value of
-    its own.  Repeated rows (same id and text) stay together.  Fewer documents
-    than shards leave some shards empty.
+    ``slot`` numbers the rows of a shard from 0.  Null metadata comes before
+    all names.  Repeated rows (same id and text) stay together.  A null text
+    has no bytes of its own; very long ones count whole.  Fewer documents than
+    shards leave some shards empty, and an empty table gives an empty one.
     """
     docs = docs.drop("size", "text_crc32", "shard", "slot")
-    spread = lambda c: F.pmod(F.xxhash64(c), F.lit(_SPREAD))
-    measured = sized(docs, text).withColumns({
-        "length": F.least(F.floor(F.log2("size") * (_SPREAD / 40)), F.lit(_SPREAD - 1)),
-        "source_": spread(source), "language_": spread(language), "content": spread("text_crc32"),
-        "tie": F.shiftleft(F.pmod("text_crc32", F.lit(1 << 12)), 28) + F.pmod(F.xxhash64(doc_id, "text_crc32"), F.lit(1 << 28)),
-    })
-    renamed = {"length": "length_", "content": "content_"}
-    measured = measured.withColumnsRenamed(renamed)
-    dimensions = [f"{d}_" for d in DIMENSIONS]
-    points = reuse(measured.select(*dimensions, "tie", "size"))
+    # The given columns ride along in one, so that their names cannot clash.
+    measured = sized(docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(source).cast("string").alias("source"), F.col(language).cast("string").alias("language")))
+    measured = _placed(measured).drop("text").withColumn(
+        "tie", F.shiftleft(F.pmod("text_crc32", F.lit(1 << 12)), 28) + F.pmod(F.xxhash64("id", "text_crc32"), F.lit(1 << 28))
+    )
+    points = reuse(measured.select(*DIMENSIONS, "tie", "size"))
 
     parts, level = [], [Part(0, shards)] if shards > 1 else []
     while level:
         part = _part_of(parts)
-        widths = points.withColumn("part", part).groupBy("part").agg(*[(F.max(d) - F.min(d)).alias(d) for d in dimensions]).collect()
+        widths = points.withColumn("part", part).groupBy("part").agg(*[(F.max(d) - F.min(d)).alias(d) for d in DIMENSIONS]).collect()
         widths = {r["part"]: r for r in widths}
         level = [p for p in level if p.first in widths]
         for p in level:
-            p.dimension = max(dimensions, key=lambda d: widths[p.first][d])
+            p.dimension = max(DIMENSIONS, key=lambda d: widths[p.first][d])
         _medians(points, part, level)
         parts += level
         halves = [half for p in level for half in (Part(p.first, p.shards // 2), Part(p.first + p.shards // 2, p.shards - p.shards // 2))]
         level = [p for p in halves if p.shards > 1]
 
     placed = measured.withColumn("shard", _part_of(parts).cast("int"))
-    return _numbered(placed, doc_id).select(*docs.columns, "size", "text_crc32", "shard", "slot")
+    return _numbered(placed).select("row.*", "size", "text_crc32", "shard", "slot")
 
 
-def _numbered(placed: DataFrame, doc_id: str) -> DataFrame:
+def _numbered(placed: DataFrame) -> DataFrame:
     """Slots within each shard, counted over ranges so that no task numbers a whole shard."""
-    placed = placed.withColumn("range_", F.pmod(F.xxhash64(doc_id, "tie"), F.lit(_SLOT_RANGES)))
-    counts = placed.groupBy("shard", "range_").agg(F.count("*").alias("rows_"))
-    before = F.sum("rows_").over(Window.partitionBy("shard").orderBy("range_")) - F.col("rows_")
-    counts = counts.select("shard", "range_", before.alias("before_"))  # at most shards x ranges rows
-    within = F.row_number().over(Window.partitionBy("shard", "range_").orderBy(doc_id, "tie")) - 1
-    return placed.withColumn("within_", within).join(F.broadcast(counts), ["shard", "range_"]).withColumn("slot", F.col("before_") + F.col("within_"))
+    placed = placed.withColumn("range", F.pmod(F.xxhash64("id", "tie"), F.lit(_SLOT_RANGES)))
+    counts = placed.groupBy("shard", "range").agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("range")) - F.col("rows")
+    counts = counts.select("shard", "range", before.alias("before"))  # at most shards x ranges rows
+    within = F.row_number().over(Window.partitionBy("shard", "range").orderBy("id", "tie")) - 1
+    return placed.withColumn("within", within).join(F.broadcast(counts), ["shard", "range"]).withColumn("slot", F.col("before") + F.col("within"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ skip those without the wanted documents.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.texts import map_batches
 from eventlens.llm.tokens import encoder, tokenizer_file
-from eventlens.operators.materialize import checkpoint_dir
+from eventlens.sinks.files import run_folder
 from eventlens.sources.tables import read_table
 
 END_ID = 1
@@ -80,6 +79,6 @@ def token_checksums(tokens: DataFrame) -> DataFrame:
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus as token files under the shared folder and return
     what they hold for each document."""
-    path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    path = run_folder(spark, "token-files")
     write_token_files(read_table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return token_checksums(read_token_files(spark, path))

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventlens.llm import language, mixing, personal_data, repetition, sharding, vector_search
+from eventlens.llm import language, line_dedup, mixing, near_duplicates, personal_data, repetition, sharding, vector_search
 from eventlens.sources.tables import read_table
 
 
@@ -51,6 +51,20 @@ def test_exact_spans_equal_plain_patterns():
         assert personal_data.exact_spans(text) == _plain_spans(text), text
 
 
+def test_long_addresses_are_whole():
+    # Made-up addresses around the length of one look back.
+    for n in (255, 256, 257, 300, 600):
+        text = "hello " + "a" * n + "@b.cc"
+        assert personal_data.exact_spans(text) == _plain_spans(text) == [(6, 6 + n + 5, "email")]
+
+
+def test_time_for_many_numbers_grows_with_the_text():
+    trees, thresholds = personal_data.judge()
+    text = "phone (223) 555-5938, mail a@b.cc; " * 8000
+    exact, spans = personal_data.personal_spans(text, trees, thresholds)
+    assert len(exact) == 8000 and len(spans) == 16000 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_trees_find_other_formats_and_spare_plain_numbers():
     trees, thresholds = personal_data.judge()
     table, labels = personal_data._table(personal_data.written_examples(3000, seed=77))
@@ -75,6 +89,16 @@ def test_repetition_counts():
     assert repetition.measure(b"")[:5] == (0, 0, 0, 0, 0)
 
 
+def test_own_limits_reject_what_the_base_rule_passes(spark):
+    r = random.Random(2)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(6))
+    once, twice = [word() for _ in range(180)], [word() for _ in range(10)]
+    # A tenth of the words stand in a repeated passage, which the base rule just allows.
+    rows = [(1, " ".join(twice + once[:90] + twice)), (2, " ".join(once))]
+    found = {r.doc_id: (r.base_failed, r.kept) for r in repetition.repetition_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (False, False), 2: (False, True)}
+
+
 def test_repetition_verdicts(docs, rows, none):
     found = {r.doc_id: r for r in repetition.repetition_rules(docs).collect()}
     ids = {r[1]: r[0] for r in rows if r[0] is not None}
@@ -115,6 +139,42 @@ def test_shards_are_even_and_numbered(docs, rows, none, spark):
     assert sharding.shard(none).count() == 0
 
 
+def test_shards_follow_each_dimension_of_metadata(spark):
+    row = F.col("id")
+    # Four sources whose names begin alike, two languages and texts of like length.
+    many = spark.range(1600).select(
+        row.alias("doc_id"), F.repeat(F.lit("x"), (50 + row % 3).cast("int")).alias("text"),
+        F.element_at(F.array(F.lit("en"), F.lit("fr")), (row % 2 + 1).cast("int")).alias("lang"), F.concat(F.lit("web-"), F.floor(row / 400)).alias("source"),
+    )
+    clashing = many.withColumns({c: F.lit("own") for c in ("length", "content", "tie", "language", "range", "row", "id", "within")})
+    found = sharding.shard(clashing, shards=8)
+    assert found.columns == [*clashing.columns, "size", "text_crc32", "shard", "slot"]
+    assert found.where("tie <> 'own' or length <> 'own' or id <> 'own'").count() == 0
+    kinds = found.groupBy("shard").agg(F.countDistinct("source").alias("sources"), F.countDistinct("lang").alias("langs"), F.countDistinct("size").alias("sizes"), F.sum("size").alias("bytes")).toPandas()
+    # Cuts alternate between the dimensions, so no shard spans all of them.
+    assert len(kinds) == 8 and (kinds.sources * kinds.langs * kinds.sizes).max() < 4 * 2 * 3 and kinds.sources.max() < 4
+    assert kinds.bytes.max() < 1.05 * kinds.bytes.mean()
+
+
+def test_columns_of_any_name_stay_out_of_the_way(docs, rows):
+    names = ["node", "root", "bands", "content", "exact", "spans", "redacted", "ids", "part", "start", "rejected", "n_words", "kept", "key", "range", "row", "_key", "_range", "_copy", "links", "lines"]
+    clashing = docs.withColumns({c: F.lit("own") for c in names})
+    model = language.LanguageModel(["xx"], np.ones((1, language.SLOTS)) / 64, np.ones(language.SLOTS), 0.0)
+    for found in (
+        near_duplicates.link_near_duplicates(clashing), line_dedup.drop_repeated_lines(clashing), personal_data.find_personal_data(clashing),
+        language.identify(clashing, model), repetition.repetition_rules(clashing), mixing.mix(clashing, mixing.word_count()),
+    ):
+        assert found.count() == len(rows)
+    mixed = mixing.mix(clashing, mixing.word_count())
+    assert mixed.where("_key <> 'own' or _range <> 'own' or key <> 'own'").count() == 0
+
+
+def test_language_sample_depends_on_texts_alone(sf001, spark):
+    docs = read_table(spark, sf001, "documents").limit(300).select("text", "lang", F.col("doc_id"))
+    one, other = language.fit_languages(docs, per_language=20), language.fit_languages(docs.withColumn("doc_id", F.col("doc_id") + 7), per_language=20)
+    assert one.languages == other.languages and np.array_equal(one.centroids, other.centroids)
+
+
 def test_search_equals_all_inner_products(spark):
     r = random.Random(3)
     rows = [(i, [r.choice([0.0, 0.0, r.uniform(-1, 1)]) for _ in range(8)]) for i in range(300)]
