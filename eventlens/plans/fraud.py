@@ -95,6 +95,7 @@ def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
     trials = numbered.withColumns({
         "ruleId": F.col("no"), "ruleState": F.lit("ACTIVE"), "pieceFrom": F.lit(-(2**63)),
         "pieceTo": F.lit(None).cast("long"), "histStart": F.lit(0).cast("long"),
+        "fields": F.array_compact(F.array("aggregateFieldName")),
     }).drop("no")
     payments = read_table(spark, root, "payments")
     fanout = engine.dynamic_key_fanout(payments, trials)

@@ -114,15 +114,7 @@ fan AS (
                  WHEN 'beneficiaryId' THEN CAST(p.beneficiaryId AS VARCHAR)
                  WHEN 'ingestionTimestamp' THEN CAST(p.ingestionTimestamp AS VARCHAR)
                  WHEN 'paymentAmount' THEN CAST(p.paymentAmount AS VARCHAR)
-                 WHEN 'paymentType' THEN p.paymentType END, 'null')), ';'), '') || '}' AS groupKey,
-         CASE WHEN v.aggregateFieldName = 'paymentAmount' THEN CAST(p.paymentAmount AS DECIMAL(38,2))
-              WHEN v.aggregateFieldName IN ('COUNT_ALL', 'COUNT_WITH_RESET') THEN 1::DECIMAL(38,2)
-              WHEN v.aggregateFieldName = 'transactionId' THEN CAST(p.transactionId AS DECIMAL(38,2))
-              WHEN v.aggregateFieldName = 'eventTime' THEN CAST(p.eventTime AS DECIMAL(38,2))
-              WHEN v.aggregateFieldName = 'payeeId' THEN CAST(p.payeeId AS DECIMAL(38,2))
-              WHEN v.aggregateFieldName = 'beneficiaryId' THEN CAST(p.beneficiaryId AS DECIMAL(38,2))
-              WHEN v.aggregateFieldName = 'ingestionTimestamp' THEN CAST(p.ingestionTimestamp AS DECIMAL(38,2))
-         END AS v
+                 WHEN 'paymentType' THEN p.paymentType END, 'null')), ';'), '') || '}' AS groupKey
   FROM pay p JOIN versions v
     ON p.ingestionTimestamp >= v.validFrom AND (v.validTo IS NULL OR p.ingestionTimestamp < v.validTo)
 ),
@@ -136,11 +128,18 @@ clears AS (SELECT seq FROM changelog WHERE controlType = 'CLEAR_STATE_ALL')"""
 DYNAMIC_KEY_FANOUT_SQL = "WITH " + FANOUT_CTE + r"""
 SELECT transactionId, ruleId, groupKey, ruleState FROM fan"""
 
+# History is read through the field of the version that looks back on it.
 LOOKBACK_CTE = FANOUT_CTE + r""",
-hist AS (
+seen AS (
   SELECT c.transactionId, c.ruleId, c.groupKey,
-         count(r.v) AS n, sum(r.v) AS s, min(r.v) AS mn, max(r.v) AS mx,
-         sum(CAST(r.v * 100 AS HUGEINT)) AS cents
+         CASE WHEN c.aggregateFieldName = 'paymentAmount' THEN CAST(r.paymentAmount AS DECIMAL(38,2))
+              WHEN c.aggregateFieldName = 'COUNT_ALL' THEN 1::DECIMAL(38,2)
+              WHEN c.aggregateFieldName = 'transactionId' THEN CAST(r.transactionId AS DECIMAL(38,2))
+              WHEN c.aggregateFieldName = 'eventTime' THEN CAST(r.eventTime AS DECIMAL(38,2))
+              WHEN c.aggregateFieldName = 'payeeId' THEN CAST(r.payeeId AS DECIMAL(38,2))
+              WHEN c.aggregateFieldName = 'beneficiaryId' THEN CAST(r.beneficiaryId AS DECIMAL(38,2))
+              WHEN c.aggregateFieldName = 'ingestionTimestamp' THEN CAST(r.ingestionTimestamp AS DECIMAL(38,2))
+         END AS v
   FROM fan c JOIN fan r
     ON r.ruleId = c.ruleId AND r.groupKey = c.groupKey
    AND r.eventTime BETWEEN c.eventTime - CAST(c.windowMinutes AS BIGINT) * 60000 AND c.eventTime
@@ -151,7 +150,11 @@ hist AS (
                     AND e.endSeq > r.ingestionTimestamp AND e.endSeq <= c.ingestionTimestamp)
     AND NOT EXISTS (SELECT 1 FROM clears k
                     WHERE k.seq > r.ingestionTimestamp AND k.seq <= c.ingestionTimestamp)
-  GROUP BY ALL
+),
+hist AS (
+  SELECT transactionId, ruleId, groupKey, count(v) AS n, sum(v) AS s, min(v) AS mn, max(v) AS mx,
+         sum(CAST(v * 100 AS HUGEINT)) AS cents
+  FROM seen GROUP BY ALL
 ),
 lookback AS (
   SELECT c.transactionId, c.ruleId, c.groupKey, c.eventTime, c.ruleState, c.limitOperatorType, c."limit",

@@ -20,7 +20,7 @@ PAY_SCHEMA = (
     "paymentType string, ingestionTimestamp long"
 )
 
-# (seq, line) rule changes: edits, a pause, a clear, a delete and re-add.
+# (seq, line) rule changes: edits (some to another field), a pause, a clear, a delete and re-add.
 RULE_LINES = [
     (1000, "1,(active),(payeeId),(paymentAmount),(sum),(>),(30),(1)"),
     (1001, "2,(active),(paymentType),(paymentAmount),(avg),(>=),(10),(2)"),
@@ -32,6 +32,9 @@ RULE_LINES = [
     (500_000, '{"ruleState":"CONTROL","controlType":"CLEAR_STATE_ALL"}'),
     (600_000, "3,(delete),(),(paymentAmount),(min),(<),(3),(1)"),
     (650_000, "3,(active),(),(paymentAmount),(min),(<),(3),(2)"),
+    (300_000, "4,(active),(payeeId&paymentType),(COUNT_WITH_RESET),(sum),(>=),(3),(1)"),
+    (350_000, "5,(active),(payeeId),(COUNT_ALL),(sum),(>=),(4),(3)"),
+    (380_000, "2,(active),(paymentType),(paymentAmount),(sum),(>=),(25),(2)"),
     (700_000, "2,(active),(paymentType),(paymentAmount),(avg),(>=),(10),(1)"),
 ]
 
@@ -79,9 +82,9 @@ def _model(rows):
         for rid, (state, body) in stored.items():
             key = (rid, tuple(fields[k] for k in body["keys"]))
             h = hist.setdefault(key, [])
-            v = Decimal(1) if body["field"] in ("COUNT_ALL", "COUNT_WITH_RESET") else amount
-            h.append((et, v))
-            win = [x for t, x in h if et - body["w"] <= t <= et and x is not None]
+            h.append((et, amount))
+            win = [amt if body["field"] == "paymentAmount" else Decimal(1) for t, amt in h if et - body["w"] <= t <= et]
+            win = [x for x in win if x is not None]
             if body["field"] == "COUNT_WITH_RESET":
                 value = Decimal(len(win))
             elif not win:
