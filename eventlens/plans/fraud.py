@@ -15,6 +15,7 @@ from ..functions.payments import PAYMENT_COLUMNS
 from ..operators import scan
 from ..operators.materialize import reuse
 from ..rules import engine, log
+from ..rules.runs import DAY_MS, RuleRuns
 from ..sinks.files import run_folder
 from ..sinks.keyed_table import merge_into, read_keyed_table
 from ..sources.generators import default_rules
@@ -113,6 +114,23 @@ def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_rule_run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Evaluate the rules day by day of ingestion, each run with only its own
+    day's payments and the state that the run before saved."""
+    payments, lines = read_table(spark, root, "payments"), read_table(spark, root, "rule_log")
+    runs = RuleRuns(spark, folder or run_folder(spark, "daily_rule_run"))
+    day = F.floor(F.col("ingestionTimestamp") / DAY_MS)
+    seen = None
+    for (number,) in payments.select(day).distinct().sort(day).collect():  # one row a day
+        start, end = number * DAY_MS, (number + 1) * DAY_MS
+        fresh = F.lit(True) if seen is None else F.col("seq") >= seen
+        arrived = (F.col("ingestionTimestamp") >= start) & (F.col("ingestionTimestamp") < end)
+        runs.run_day(number, payments.where(arrived), lines.where((F.col("seq") < end) & fresh))
+        seen = end
+    found = runs.summary()
+    return spark.createDataFrame([], "day date, ruleId int, copies long, alerts long") if found is None else found
+
+
 def export_alerts_json(spark: SparkSession, root: str) -> DataFrame:
     """Alerts as JSON messages with the rule version and the payment."""
     r = replay(spark, root)

@@ -14,6 +14,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from eventlens.operators import patterns, statemachine
 from eventlens.plans import fraud
 from eventlens.rules import engine, log
+from eventlens.rules.runs import RuleRuns
 
 PAY_SCHEMA = (
     "transactionId long, eventTime long, payeeId long, beneficiaryId long, paymentAmount decimal(18,2), "
@@ -120,6 +121,28 @@ def test_rule_engine_matches_sequential_model(spark):
         assert got == _model(rows), f"seed {seed}"
 
 
+def test_runs_go_on_from_saved_state(spark, scratch):
+    """However the payments are cut into runs, the alerts are those of one replay."""
+    rows = _payments(4)
+    for cuts in ([250_000], [90_000, 360_000, 520_000, 660_000]):
+        runs = RuleRuns(spark, f"{scratch}/{len(cuts)}")
+        edges = [0, *cuts, 10**9]
+        inputs = []
+        for day, (a, b) in enumerate(zip(edges, edges[1:])):
+            paid = spark.createDataFrame([r for r in rows if a <= r[6] < b], PAY_SCHEMA)
+            changes = spark.createDataFrame([r for r in RULE_LINES if a <= r[0] < b], "seq long, line string")
+            inputs.append((day, paid.unionByName(paid.limit(3)), changes))
+            runs.run_day(*inputs[-1])
+        found = lambda: sorted((r.ruleId, r.transactionId, r.triggeringValue) for r in runs.alerts().collect())
+        assert found() == _model(rows)
+    runs.run_day(*inputs[2])  # again, from the state before it
+    assert found() == _model(rows)
+    runs.run_day(9, inputs[0][1].limit(0), inputs[0][2].limit(0))
+    assert found() == _model(rows)
+    totals = runs.summary().groupBy().sum("copies", "alerts").first()
+    assert totals[1] == len(_model(rows)) and totals[0] > len(rows)
+
+
 def test_backtest_tries_each_version_alone(spark, scratch, monkeypatch):
     rows = _payments(3)
     spark.createDataFrame(rows, PAY_SCHEMA).write.parquet(f"{scratch}/payments.parquet")
