@@ -199,17 +199,40 @@ def rule_activity_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def evaluated_at(rows: DataFrame, runs: DataFrame, arrival: str = "ingestionTimestamp", slice_ms: int = 60_000) -> DataFrame:
+    """``rows`` with ``evaluatedAt``: when the first run that had read up to
+    their ``arrival`` took place.  Rows that no run has reached are left out.
+
+    ``runs`` (runAt, readUpTo) has one row a run, far fewer than ``rows``.  Runs
+    that start again from an earlier point evaluate nothing new until they pass
+    where the job had been.
+    """
+    in_order = Window.orderBy("runAt")
+    reached = F.max("readUpTo").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    steps = runs.withColumn("after", reached).where(F.col("after").isNull() | (F.col("readUpTo") > F.col("after")))
+    first = steps.where("after is null").select("runAt", "readUpTo").first()
+    if first is None:
+        return rows.withColumn("evaluatedAt", F.lit(None).cast("long")).limit(0)
+    # Each step covers slices of time, so that rows meet only the few steps of their slice.
+    slices = F.sequence(F.floor(F.col("after") / slice_ms), F.floor(F.col("readUpTo") / slice_ms))
+    steps = steps.where("after is not null").select("runAt", "readUpTo", "after", F.explode(slices).alias("slice"))
+    at = F.col(arrival)
+    early = rows.where(at <= first["readUpTo"]).withColumn("evaluatedAt", F.lit(first["runAt"]))
+    inside = (F.floor(at / slice_ms) == F.col("slice")) & (at > F.col("after")) & (at <= F.col("readUpTo"))
+    later = rows.where(at > first["readUpTo"]).join(steps, inside)
+    return early.unionByName(later.select(*rows.columns, F.col("runAt").alias("evaluatedAt")))
+
+
 def alert_latency_average(spark: SparkSession, root: str) -> DataFrame:
-    """Mean evaluation latency (evaluation clock minus ingestion) per 10 s
-    window of ingestion, over every payment-rule copy.  In a replay the
-    evaluation clock is the moment the job processes the copy."""
-    r = replay(spark, root)
-    clock = F.unix_millis(F.current_timestamp())
-    f = r.fanout.select("ingestionTimestamp", (clock - F.col("ingestionTimestamp")).alias("latencyMs"))
+    """Mean time from ingestion to evaluation per 10 seconds of ingestion, over
+    every payment-rule copy that a run of the job has evaluated."""
+    copies = replay(spark, root).fanout.groupBy("ingestionTimestamp").agg(F.count("*").alias("copies"))
+    timed = evaluated_at(copies, read_table(spark, root, "evaluation_runs"))
     start = F.col("ingestionTimestamp") - F.pmod("ingestionTimestamp", F.lit(10000))
-    return f.groupBy(start.alias("ws")).agg(
-        F.count(F.lit(1)).alias("copies"), F.avg("latencyMs").alias("avgLatencyMs")
-    ).select(F.timestamp_millis("ws").alias("windowStart"), "copies", "avgLatencyMs")
+    waited = (F.col("evaluatedAt") - F.col("ingestionTimestamp")) * F.col("copies")
+    return timed.groupBy(start.alias("ws")).agg(F.sum("copies").alias("copies"), F.sum(waited).alias("waited")).select(
+        F.timestamp_millis("ws").alias("windowStart"), "copies", (F.col("waited") / F.col("copies")).alias("avgLatencyMs")
+    )
 
 
 def rule_history_retention(spark: SparkSession, root: str) -> DataFrame:

@@ -167,16 +167,6 @@ def list_store_sink(spark: SparkSession, root: str, folder: str | None = None) -
     return back.select(F.col("key").alias("user"), F.col("values").alias("products"))
 
 
-def buffered_sink(spark: SparkSession, root: str, folder: str | None = None, size: int = 1000) -> DataFrame:
-    """Deliver every payment (repeats kept) in groups of ``size`` and read
-    the deliveries back."""
-    folder = folder or files.run_folder(spark, "buffered_sink")
-    p = read_table(spark, root, "payments")
-    external.buffered_sink(p, lambda: external.FolderBatchEndpoint(folder), size)
-    back = spark.read.schema("groupNo bigint, row bigint").json(folder)
-    return back.select("groupNo", F.col("row").alias("transactionId"))
-
-
 def processing_time_tumble(spark: SparkSession, root: str) -> DataFrame:
     m = distinct_messages(read_table(spark, root, "order_messages"))
     g = m.groupBy(windows.tumble_start(F.unix_millis("receivedAt"), 60_000).alias("ws")).agg(

@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sinks.external import FolderBatchEndpoint
 from ..sinks.files import run_folder
 from ..sinks.keyed_table import read_keyed_table
+from ..sources.tables import read_table
+from ..sources.topics import TopicReader
 from ..streaming import jobs
+from ..streaming.buffered import GroupedDelivery
 
 
 def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -48,3 +52,26 @@ def queryable_latest(spark: SparkSession, root: str, out: str | None = None,
     out, checkpoint = _folders(spark, "queryable_latest", out, checkpoint)
     jobs.run_latest_per_key(jobs.table_stream(spark, root, "numbered_events"), out, checkpoint)
     return read_keyed_table(spark, out)
+
+
+def buffered_sink(spark: SparkSession, root: str, folder: str | None = None, size: int = 1000) -> DataFrame:
+    """Stream every payment (repeats kept) to an endpoint in groups of ``size``,
+    with the remainder kept between batches, and read the deliveries back."""
+    folder = folder or run_folder(spark, "buffered_sink")
+    deliver = GroupedDelivery(f"{folder}/left", lambda step: FolderBatchEndpoint(f"{folder}/sent/step-{step}"), size)
+    payments = jobs.table_stream(spark, root, "payments")
+    jobs.run_available(payments.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{folder}/checkpoint"))
+    deliver.flush(spark)
+    sent = spark.read.schema("groupNo bigint, row bigint").option("recursiveFileLookup", True).json(f"{folder}/sent")
+    return sent.select("groupNo", F.col("row").alias("transactionId"))
+
+
+def kafka_source(spark: SparkSession, root: str, topic: str = "t1", group: str = "con1") -> DataFrame:
+    """What a consumer group has not read of a topic, from its last commits on,
+    or from the earliest record where it has none.  The new place is committed
+    to the run's own ledger."""
+    records, commits = read_table(spark, root, "topic_records"), read_table(spark, root, "offset_commits")
+    reader = TopicReader(spark, run_folder(spark, "kafka_source"), group, topic, commits)
+    rows, offsets = reader.unread(records)
+    reader.commit(offsets)
+    return rows

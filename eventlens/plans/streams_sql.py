@@ -12,3 +12,12 @@ WITH n AS (SELECT DISTINCT * FROM numbered_events)
 SELECT key, max(seq) AS latestSeq, arg_max(eventTime, seq) AS eventTime,
        arg_max(sequenceNumber, seq) AS sequenceNumber, arg_max(payload, seq) AS payload, count(*) AS records
 FROM n GROUP BY key"""
+
+KAFKA_SOURCE_SQL = """
+WITH places AS (
+  SELECT partitionId, arg_max(nextOffset, commitSeq) AS nextOffset FROM offset_commits
+  WHERE groupId = 'con1' AND topic = 't1' GROUP BY partitionId
+)
+SELECT msgKey AS key, value, partitionId AS partition, msgOffset AS "offset", publishedAt AS timestamp
+FROM topic_records LEFT JOIN places USING (partitionId)
+WHERE topic = 't1' AND msgOffset >= coalesce(nextOffset, 0)"""

@@ -128,6 +128,15 @@ clears AS (SELECT seq FROM changelog WHERE controlType = 'CLEAR_STATE_ALL')"""
 DYNAMIC_KEY_FANOUT_SQL = "WITH " + FANOUT_CTE + r"""
 SELECT transactionId, ruleId, groupKey, ruleState FROM fan"""
 
+ALERT_LATENCY_AVERAGE_SQL = "WITH " + FANOUT_CTE + r""",
+reached AS (SELECT runAt, max(readUpTo) OVER (ORDER BY runAt) AS upTo FROM evaluation_runs),
+evaluated AS (
+  SELECT f.ingestionTimestamp AS ing, r.runAt
+  FROM fan f ASOF JOIN (SELECT upTo, min(runAt) AS runAt FROM reached GROUP BY upTo) r ON f.ingestionTimestamp <= r.upTo
+)
+SELECT make_timestamp((ing // 10000) * 10000000) AS windowStart, count(*) AS copies, avg(runAt - ing) AS avgLatencyMs
+FROM evaluated GROUP BY ALL"""
+
 # History is read through the field of the version that looks back on it.
 LOOKBACK_CTE = FANOUT_CTE + r""",
 seen AS (

@@ -173,28 +173,3 @@ def json_feed_sink(messages: DataFrame, key: str, client_factory: Callable[[], F
             client.close()
 
     messages.select(key, "message").foreachPartition(send)
-
-
-def buffered_sink(df: DataFrame, client_factory: Callable[[], FolderBatchEndpoint], size: int = 1000,
-                  column: str = "transactionId") -> None:
-    """Deliver rows in groups of ``size``; each task flushes its last, smaller
-    group at the end of its input.  Group numbers are ``partition * 2^32 +
-    group index`` so a retried task re-sends the same numbers."""
-
-    def deliver(rows: Iterable) -> None:
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        client = client_factory()
-        buf, n = [], 0
-        try:
-            for r in rows:
-                buf.append(r[column])
-                if len(buf) == size:
-                    client.deliver((part << 32) + n, buf)
-                    buf, n = [], n + 1
-            if buf:
-                client.deliver((part << 32) + n, buf)
-        finally:
-            client.close()
-
-    df.select(column).foreachPartition(deliver)

@@ -13,7 +13,7 @@ import duckdb
 TABLES = [
     "user_behavior", "payments", "payment_lines", "rule_log", "machine_messages",
     "numbered_events", "text_lines", "car_readings", "product_orders", "order_messages",
-    "match_rules", "address_book",
+    "match_rules", "address_book", "topic_records", "offset_commits", "evaluation_runs",
 ]
 
 
