@@ -46,19 +46,27 @@ def consecutive_pattern(actions: DataFrame, rules: DataFrame, key: str = "userId
     )
 
 
-def pair_match(actions: DataFrame, rules: DataFrame, key: str = "userId", time_ms: str = "ts",
-               width: int = scan.SEQ_BUCKET) -> DataFrame:
-    """Pairs ``(first row, closing row)`` per key and pair rule."""
-    pairs = F.broadcast(rule_intervals(rules, "pair", by_name=True))
-    cond = (pairs["validFrom"] <= actions[time_ms]) & (
-        pairs["validTo"].isNull() | (actions[time_ms] < pairs["validTo"])
+def pair_steps(actions: DataFrame, rules: DataFrame, key: str = "userId", time_ms: str = "ts") -> DataFrame:
+    """The actions that open or close a pair, once for each rule in force in
+    which they do.  Rules and actions meet on the action, so others drop out."""
+    pairs = rule_intervals(rules, "pair", by_name=True)
+    pairs = F.broadcast(pairs.withColumn("step", F.explode(F.array_distinct(F.array("first", "second")))))
+    cond = (
+        (actions["action"] == pairs["step"])
+        & (pairs["validFrom"] <= actions[time_ms])
+        & (pairs["validTo"].isNull() | (actions[time_ms] < pairs["validTo"]))
     )
-    tagged = actions.join(pairs, cond).select(
+    return actions.join(pairs, cond).select(
         key, "seq", F.col("name").alias("ruleName"),
-        (F.col("action") == F.col("first")).alias("opens"),
-        (F.col("action") == F.col("second")).alias("closes"),
-        (-F.col("seq")).alias("__neg"),
+        (F.col("step") == F.col("first")).alias("opens"),
+        (F.col("step") == F.col("second")).alias("closes"),
     )
+
+
+def pair_match(actions: DataFrame, rules: DataFrame, key: str = "userId", time_ms: str = "ts",
+               width: int = scan.SEQ_BUCKET) -> DataFrame:
+    """Pairs ``(first row, closing row)`` per key and pair rule."""
+    tagged = pair_steps(actions, rules, key, time_ms).withColumn("__neg", -F.col("seq"))
     nxt = scan.running(
         tagged, "secondSeq", F.when(F.col("closes"), F.col("seq")), [key, "ruleName"], ["__neg"],
         "min", width, exclusive=True,

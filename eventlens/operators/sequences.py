@@ -9,7 +9,8 @@ runs as a sorted per-key sweep in pandas.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -174,6 +175,25 @@ def window_coverage_audit(
 _TOP_SPEED = "fireSeq long, carId int, anchorSeq long, topSeq long, speed int, distance double, ts long"
 
 
+def top_speed_step(rows: Iterable[tuple], state: list | None, trigger_m: float, evict_ms: int) -> tuple[list[tuple], list]:
+    """The firings of one car's next readings (seq, speed, distance, ts), and
+    its state: the anchor, the newest time and the readings young enough."""
+    anchor, anchor_seq, newest, young = state or [None, None, None, []]
+    young, fired = [tuple(r) for r in young], []
+    for seq, speed, distance, ts in rows:
+        if anchor is None:
+            anchor, anchor_seq, newest = distance, seq, ts
+        newest = max(newest, ts)
+        young = [r for r in young if r[1] > newest - evict_ms]
+        if ts > newest - evict_ms:
+            young.append((-speed, ts, seq, distance))
+        if distance - anchor > trigger_m:
+            top = min(young)
+            fired.append((seq, anchor_seq, top[2], -top[0], top[3], top[1]))
+            anchor, anchor_seq = distance, seq
+    return fired, [anchor, anchor_seq, newest, young]
+
+
 def top_speed_windowing(
     df: DataFrame, key: str = "carId", trigger_m: float = 50.0, evict_ms: int = 10_000
 ) -> DataFrame:
@@ -185,20 +205,14 @@ def top_speed_windowing(
     """
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        car = None
+        last, state = None, None
         for pdf in batches:
             fired = []
-            for seq, row_car, speed, distance, ts in pdf.itertuples(index=False, name=None):
-                if row_car != car:
-                    car, anchor, anchor_seq, newest, young = row_car, distance, seq, ts, []
-                newest = max(newest, ts)
-                young = [r for r in young if r[1] > newest - evict_ms]
-                if ts > newest - evict_ms:
-                    young.append((-speed, ts, seq, distance))
-                if distance - anchor > trigger_m:
-                    top = min(young)
-                    fired.append((seq, car, anchor_seq, top[2], -top[0], top[3], top[1]))
-                    anchor, anchor_seq = distance, seq
+            for car, rows in groupby(pdf.itertuples(index=False, name=None), key=lambda r: r[1]):
+                state = state if car == last else None
+                found, state = top_speed_step(((r[0], *r[2:]) for r in rows), state, trigger_m, evict_ms)
+                last = car
+                fired += [(f[0], car, *f[1:]) for f in found]
             yield pd.DataFrame(fired, columns=[c.split()[0] for c in _TOP_SPEED.split(", ")])
 
     rows = df.select("seq", key, "speed", "distance", "ts").repartition(key).sortWithinPartitions(key, "seq")

@@ -9,10 +9,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators import joins, windows
+from eventlens.operators import joins, patterns, sequences, windows
 from eventlens.sinks.external import FolderBatchEndpoint
 from eventlens.sources.topics import TopicReader
-from eventlens.streaming import joined, jobs
+from eventlens.streaming import joined, jobs, ordered
 from eventlens.streaming.buffered import GroupedDelivery
 
 LEFT, RIGHT = "seq long, user long, t long", "seq2 long, user2 long, t2 long"
@@ -69,6 +69,28 @@ def test_a_late_row_joins_two_sessions(spark, scratch):
     assert got == sorted(tuple(r) for r in batch.select("user", "sessionStart", "sessionLast", "events").collect())
 
 
+@pytest.mark.parametrize("cuts", [2, 5])
+def test_ordered_streams_equal_batch(spark, scratch, cuts):
+    r = random.Random(cuts)
+    cars = [(i, r.choice([1, 2]), r.randint(40, 130), i * 9.5, 1_000_000 + i * 700 - r.choice([0, 0, 3000])) for i in range(200)]
+    schemas = {"a": "seq long, carId int, speed int, distance double, ts long"}
+    parts = _parts(cars, cuts)
+    parts = [{"a": r.sample(p + before[-2:], len(p) + len(before[-2:]))} for before, p in zip([[], *parts], parts)]  # some rows come twice
+    found, _ = _run(spark, lambda a: ordered.top_speed_windowing(a), parts, f"{scratch}/cars", schemas)
+    want = sequences.top_speed_windowing(spark.createDataFrame(cars, schemas["a"]))
+    assert Counter(found.select(want.columns).collect()) == Counter(want.collect()) and want.count() > 20
+
+    acts = [(i + 1, r.choice([1, 2]), r.choice(["x", "y", "z"]), i * 10) for i in range(300)]
+    rules = spark.createDataFrame(
+        [(0, "pair", "xy", "x", "y"), (0, "pair", "zz", "z", "z"), (1500, "pair", "xy", "y", "x")],
+        "seq long, kind string, name string, first string, second string",
+    )
+    schemas = {"a": "seq long, userId long, action string, ts long"}
+    found, _ = _run(spark, lambda a: ordered.pair_match(a, rules), [{"a": p} for p in _parts(acts, cuts)], f"{scratch}/acts", schemas)
+    want = patterns.pair_match(spark.createDataFrame(acts, schemas["a"]), rules)
+    assert Counter(found.collect()) == Counter(want.collect()) and want.count() > 50
+
+
 def test_groups_fill_up_over_batches(spark, scratch):
     sent = lambda: spark.read.schema("groupNo long, row long").option("recursiveFileLookup", True).json(f"{scratch}/sent")
     deliver = GroupedDelivery(f"{scratch}/left", lambda step: FolderBatchEndpoint(f"{scratch}/sent/{step}"), 10, lanes=2)
