@@ -19,8 +19,7 @@ import numpy as np
 #: A word of Latin letters, maybe first on its line or with a stop behind it.
 _WORD = re.compile("(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 _CONTROL = re.compile("[\x1c-\x1f]")
-#: Pieces kept in memory, and as many older ones; each takes about 200 bytes.
-_KEPT_PIECES = 300_000
+_KEPT_PIECES = 1_500_000
 
 
 class _Unusual(Exception):
@@ -37,7 +36,7 @@ def _byte_letters() -> dict[int, int]:
 class Encoder(dict):
     """Encodes texts to little-endian 32-bit ids.  As a dict it holds the ids
     of pieces: a piece stands for itself with a space before it, or with a
-    line break as its first character.  Pieces not used for long are forgotten."""
+    line break as its first character."""
 
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,7 +46,6 @@ class Encoder(dict):
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.lower = self.tokenizer.normalizer is not None  # this kind also drops white space
-        self.older: dict[str, bytes] = {}
         self.end = np.array([end_id], "<u4").tobytes()
         self.stops = {"": b"", ".": self._whole("."), ",": self._whole(",")}
         self.newline = self._whole("\n")
@@ -60,12 +58,6 @@ class Encoder(dict):
         return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _KEPT_PIECES:
-            self.older = dict(self)
-            self.clear()
-        if ids := self.older.get(piece):
-            self[piece] = ids
-            return ids
         if piece.isascii() and piece.isalpha():
             ids = self._word(piece.lower() if self.lower else "Ġ" + piece)
         elif found := _WORD.fullmatch(piece):
@@ -79,6 +71,8 @@ class Encoder(dict):
             raise _Unusual
         else:
             ids = self._whole(piece if piece[0] == "\n" else " " + piece)
+        if len(self) >= _KEPT_PIECES:
+            self.clear()
         if len(piece) <= 40:
             self[piece] = ids
         return ids
