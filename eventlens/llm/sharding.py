@@ -85,28 +85,30 @@ def _part_of(parts: list[Part]) -> F.Column:
     return below(0, parts)
 
 
+def _by_part(values: dict[int, object], kind: str) -> F.Column:
+    """The value given for a row's part; null for parts without one.
+
+    A lookup by position, so that ``part`` stands in an expression once and
+    not once for every part.
+    """
+    return F.get(F.array(*[F.lit(values.get(i)).cast(kind) for i in range(max(values) + 1)]), F.col("part"))
+
+
 def _medians(points: DataFrame, part: F.Column, open_parts: list[Part]) -> None:
     """Set each part's cut where its left shards' share of the bytes is reached."""
     wanted = {p.first: p for p in open_parts}
-    keys = F.lit(None).cast("long")
-    for p in open_parts:
-        keys = F.when(F.col("part") == p.first, _key(p.dimension)).otherwise(keys)
-    rows = points.withColumn("part", part).where(F.col("part").isin(list(wanted))).select("part", "size", keys.alias("key"))
-    bounds = rows.groupBy("part").agg(F.min("key"), F.max("key"), F.sum("size")).collect()
+    widest = _by_part({p.first: DIMENSIONS.index(p.dimension) for p in open_parts}, "int")
+    key = F.shiftleft(F.get(F.array(*DIMENSIONS), widest), _TIE_BITS) + F.col("tie")
+    rows = points.withColumn("part", part).select("part", "size", key.alias("key"))
+    bounds = rows.where(F.col("key").isNotNull()).groupBy("part").agg(F.min("key"), F.max("key"), F.sum("size")).collect()
     search = {r[0]: (r[1], r[2], 0, r[3] * (wanted[r[0]].shards // 2) / wanted[r[0]].shards) for r in bounds}
     while search:
-        low, step = F.lit(None).cast("long"), F.lit(None).cast("long")
-        inside = F.lit(False)
-        for first, (a, b, _, _) in search.items():
-            here = F.col("part") == first
-            low, step = F.when(here, a).otherwise(low), F.when(here, (b - a) // _SLICES + 1).otherwise(step)
-            inside |= here & F.col("key").between(a, b)
-        slices = rows.where(inside).withColumn("slice", F.floor((F.col("key") - low) / step)).groupBy("part", "slice")
+        low, high = (_by_part({first: s[i] for first, s in search.items()}, "long") for i in (0, 1))
+        step = _by_part({first: (s[1] - s[0]) // _SLICES + 1 for first, s in search.items()}, "long")
+        goal = _by_part({first: s[3] - s[2] for first, s in search.items()}, "double")
+        slices = rows.where(F.col("key").between(low, high)).groupBy("part", F.floor((F.col("key") - low) / step).alias("slice"))
         slices = slices.agg(F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high"))
         running = slices.withColumn("upto", F.sum("size").over(Window.partitionBy("part").orderBy("slice")))
-        goal = F.lit(None).cast("double")
-        for first, (_, _, before, target) in search.items():
-            goal = F.when(F.col("part") == first, float(target - before)).otherwise(goal)
         holding = running.where((F.col("upto") >= goal) & (F.col("upto") - F.col("size") < goal)).collect()
         for r in holding:
             _, _, before, target = search.pop(r["part"])
