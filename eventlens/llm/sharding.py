@@ -142,6 +142,8 @@ def shard(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: s
         widths = points.withColumn("part", part).groupBy("part").agg(*[(F.max(d) - F.min(d)).alias(d) for d in DIMENSIONS]).collect()
         widths = {r["part"]: r for r in widths}
         level = [p for p in level if p.first in widths]
+        if not level:  # only empty parts are left
+            break
         for p in level:
             p.dimension = max(DIMENSIONS, key=lambda d: widths[p.first][d])
         _medians(points, part, level)
