@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ..sinks.external import FolderBatchEndpoint
 from ..sinks.files import run_folder
-from ..sinks.keyed_table import read_keyed_table
+from ..sinks.topics import TopicWriter
 from ..sources.tables import read_table
 from ..sources.topics import TopicReader
-from ..streaming import jobs
+from ..streaming import jobs, revised
 from ..streaming.buffered import GroupedDelivery
 
 
@@ -44,14 +44,32 @@ def bucketed_file_sink(spark: SparkSession, root: str, out: str | None = None,
     return back.groupBy("product").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def queryable_latest(spark: SparkSession, root: str, out: str | None = None,
-                     checkpoint: str | None = None) -> DataFrame:
-    """Latest record and record count per key, kept as streaming state and
-    published after each batch to a table that
+def queryable_latest(spark: SparkSession, root: str, checkpoint: str | None = None) -> DataFrame:
+    """Latest record and record count per key, kept as streaming state that
     :func:`eventlens.streaming.jobs.lookup_latest` reads by key."""
-    out, checkpoint = _folders(spark, "queryable_latest", out, checkpoint)
-    jobs.run_latest_per_key(jobs.table_stream(spark, root, "numbered_events"), out, checkpoint)
-    return read_keyed_table(spark, out)
+    checkpoint = checkpoint or f"{run_folder(spark, 'queryable_latest')}/checkpoint"
+    jobs.run_latest_per_key(jobs.table_stream(spark, root, "numbered_events"), checkpoint)
+    return jobs.read_latest(spark, checkpoint)
+
+
+def live_window_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Events per action and minute from a live stream.  Rows up to five minutes
+    late revise a count; ``revisions`` says in how many later batches."""
+    folder = folder or run_folder(spark, "live_window_counts")
+    events = jobs.table_stream(spark, root, "user_behavior")
+    revised.run_window_counts(revised.window_counts(events, "action", "ts", 60_000, "5 minutes"), folder)
+    return revised.read_window_counts(spark, folder, "action")
+
+
+def kafka_sink(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Publish every payment as a JSON message keyed by its payee, each once, and
+    read the topic from its start as a consumer does."""
+    folder = folder or run_folder(spark, "kafka_sink")
+    payments = jobs.table_stream(spark, root, "payments").dropDuplicates(["transactionId"])
+    messages = payments.select(F.col("payeeId").cast("string").alias("key"), F.to_json(F.struct("*")).alias("value"), "ingestionTimestamp", "transactionId")
+    topic = TopicWriter(f"{folder}/topic", "payments", order=("ingestionTimestamp", "transactionId"), width=60_000)
+    jobs.run_available(messages.writeStream.foreachBatch(topic).option("checkpointLocation", f"{folder}/checkpoint"))
+    return TopicReader(spark, f"{folder}/ledger", "readers", "payments").unread(topic.records(spark))[0]
 
 
 def buffered_sink(spark: SparkSession, root: str, folder: str | None = None, size: int = 1000) -> DataFrame:

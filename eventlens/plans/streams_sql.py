@@ -21,3 +21,7 @@ WITH places AS (
 SELECT msgKey AS key, value, partitionId AS partition, msgOffset AS "offset", publishedAt AS timestamp
 FROM topic_records LEFT JOIN places USING (partitionId)
 WHERE topic = 't1' AND msgOffset >= coalesce(nextOffset, 0)"""
+
+LIVE_WINDOW_COUNTS_SQL = """
+SELECT action, epoch_ms(ts - ts % 60000) AS windowStart, count(DISTINCT seq) AS events, 0 AS revisions
+FROM user_behavior GROUP BY ALL"""

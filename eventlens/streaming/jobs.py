@@ -20,7 +20,6 @@ from ..functions import binary
 from ..functions.text import whitespace_tokens
 from ..operators.statemachine import STATES, TRANSITIONS, transition_tables
 from ..functions.binary import EVENT_TYPES
-from ..sinks.keyed_table import merge_into, read_keyed_table
 from ..sinks.storage import is_folder
 
 
@@ -174,19 +173,29 @@ def latest_per_key(events: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_per_key(events: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep ``latest_per_key`` up to date in a keyed table that others can read."""
+def run_latest_per_key(events: DataFrame, checkpoint: str) -> None:
+    """Keep ``latest_per_key`` up to date in the state under ``checkpoint``."""
+    writer = latest_per_key(events).writeStream.outputMode("update").format("noop")
+    run_available(writer.option("checkpointLocation", checkpoint))
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        merge_into(changed.sparkSession, table, changed, ["key"])
 
-    writer = latest_per_key(events).writeStream.outputMode("update").foreachBatch(publish)
-    run_available(writer.option("checkpointLocation", checkpoint))
+def read_latest(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The row of every key for the records read so far, from outside the job.
+
+    It comes straight from the stream's saved state, so a run writes only the
+    keys that changed.
+    """
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    latest = "value.valueWithExtremumOrdering"
+    return state.select(
+        "key.key", F.col(f"{latest}.seq").alias("latestSeq"), f"{latest}.eventTime", f"{latest}.sequenceNumber",
+        f"{latest}.payload", F.col("value.count").alias("records"),
+    )
 
 
-def lookup_latest(spark: SparkSession, table: str, key: int) -> DataFrame:
-    """The row of one key for the records read so far, from outside the job."""
-    return read_keyed_table(spark, table).where(F.col("key") == key)
+def lookup_latest(spark: SparkSession, checkpoint: str, key: int) -> DataFrame:
+    """``read_latest`` for one key."""
+    return read_latest(spark, checkpoint).where(F.col("key") == key)
 
 
 def sql_over_stream(spark: SparkSession, events: DataFrame, view: str = "behaviour_stream") -> DataFrame:

@@ -13,6 +13,7 @@ from eventlens.functions.payments import parse_payment_line
 from eventlens.plans import orders, streams
 from eventlens.rules.engine import _half_up_avg
 from eventlens.sinks.keyed_table import merge_into, read_keyed_table, replace_with
+from eventlens.sources.lines import numbered_lines
 from eventlens.streaming import jobs
 
 _JSON = '{"transactionId": %s, "eventTime": 1, "payeeId": 2, "beneficiaryId": 3, "paymentAmount": "4.50", "paymentType": "CRD", "ingestionTimestamp": 5}'
@@ -59,14 +60,14 @@ def _events(spark, root, parts=2):
 
 def test_latest_record_can_be_looked_up_between_runs(spark, scratch):
     _events(spark, scratch)
-    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    got = {tuple(r) for r in streams.queryable_latest(spark, scratch, out, checkpoint).collect()}
+    checkpoint = os.path.join(scratch, "ck")
+    got = {tuple(r) for r in streams.queryable_latest(spark, scratch, checkpoint).collect()}
     assert got == {(0, 39, 39, 39, "p39", 14), (1, 37, 37, 37, "p37", 13), (2, 38, 38, 38, "p38", 13)}
-    assert tuple(jobs.lookup_latest(spark, out, 2).first()) == (2, 38, 38, 38, "p38", 13)
+    assert tuple(jobs.lookup_latest(spark, checkpoint, 2).first()) == (2, 38, 38, 38, "p38", 13)
     more = spark.createDataFrame([(50, 2, 50, 50, "new")], "seq long, key long, eventTime long, sequenceNumber long, payload string")
     more.write.mode("append").parquet(os.path.join(scratch, "numbered_events.parquet"))
-    streams.queryable_latest(spark, scratch, out, checkpoint)
-    assert tuple(jobs.lookup_latest(spark, out, 2).first()) == (2, 50, 50, 50, "new", 14)
+    streams.queryable_latest(spark, scratch, checkpoint)
+    assert tuple(jobs.lookup_latest(spark, checkpoint, 2).first()) == (2, 50, 50, 50, "new", 14)
 
 
 def test_stream_that_runs_out_of_time_raises(spark, scratch):
@@ -84,6 +85,22 @@ def test_only_line_feeds_end_lines(spark, scratch):
     assert sorted(r[0] for r in spark.read.parquet(os.path.join(scratch, "out")).collect()) == ["a\rb", "c"]
 
 
+def test_lines_are_numbered_over_files_and_blocks(spark, scratch):
+    lines = ["" if i % 7 == 0 else f"line {i}\t\r \u00e9" * (i % 5) for i in range(500)]
+    os.makedirs(os.path.join(scratch, "in"))
+    for name, part in (("a", lines[:20]), ("b", lines[20:480]), ("c", []), ("d", lines[480:])):  # the largest is read first
+        with open(os.path.join(scratch, "in", name), "w", newline="", encoding="utf-8") as f:
+            f.writelines(x + "\n" for x in part)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = numbered_lines(spark, os.path.join(scratch, "in"))
+        assert found.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, found.collect())) == list(enumerate(lines, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_unreadable_orders_are_counted(spark, scratch):
     good = '{"transactionId": "a", "orderTime": "2026-05-01T10:00:00Z", "orderItems": null}'
     rows = [(1, good), (2, "{broken"), (3, "no order")]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import joins, patterns, sequences, windows
 from eventlens.sinks.external import FolderBatchEndpoint
+from eventlens.sinks.topics import TopicWriter
 from eventlens.sources.topics import TopicReader
-from eventlens.streaming import joined, jobs, ordered
+from eventlens.streaming import joined, jobs, ordered, revised
 from eventlens.streaming.buffered import GroupedDelivery
 
 LEFT, RIGHT = "seq long, user long, t long", "seq2 long, user2 long, t2 long"
@@ -151,3 +152,44 @@ def test_groups_read_on_from_their_commits(spark, scratch):
     assert values(rows) == [] and values(fresh.unread(more)[0]) == ["0-60", "1-1001", "1-61"]
     with pytest.raises(ValueError):
         reader.unread(records, "yesterday")
+
+
+def test_late_rows_revise_windows_until_the_grace_ends(spark, scratch):
+    schema = "seq long, action string, ts long"
+    parts = [
+        [(1, "a", 1_000), (2, "a", 2_000), (3, "b", 61_000)],
+        [(2, "a", 2_000), (4, "a", 3_000), (5, "a", 200_000)],  # one repeated, one late
+        [(6, "a", 900_000)],
+        [(7, "a", 4_000), (8, "a", 901_000)],  # the first is too late
+    ]
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        events = jobs.parquet_folder_stream(spark, f"{scratch}/in", schema)
+        revised.run_window_counts(revised.window_counts(events, "action", "ts", 60_000, "5 minutes"), f"{scratch}/counts")
+    found = revised.read_window_counts(spark, f"{scratch}/counts", "action")
+    found = found.select("action", F.unix_millis("windowStart"), "events", "revisions").collect()
+    assert sorted(map(tuple, found)) == [("a", 0, 3, 1), ("a", 180_000, 1, 0), ("a", 900_000, 2, 1), ("b", 60_000, 1, 0)]
+    left = spark.read.format("statestore").option("operatorId", 0).load(f"{scratch}/counts/checkpoint")
+    assert left.count() == 1  # the windows before are forgotten
+
+
+def test_messages_of_a_failed_batch_stay_hidden(spark, scratch):
+    topic = TopicWriter(f"{scratch}/topic", "t", partitions=3)
+    batch = lambda a, b: spark.range(a, b).selectExpr("if(id % 3 = 0, null, string(id % 5)) AS key", "string(id) AS value", "id AS seq")
+    values = lambda: sorted(int(r.value) for r in topic.records(spark).collect())
+    assert values() == []
+    topic(batch(0, 40), 0)
+    broken = batch(40, 60).withColumn("value", F.expr("if(seq = 55, raise_error('made up'), value)"))
+    with pytest.raises(Exception, match="made up"):
+        topic(broken, 1)
+    assert values() == list(range(40))
+    topic(batch(40, 60), 1)
+    topic(batch(40, 60), 1)  # a restart repeats the last batch
+    topic(batch(60, 61), 2)
+    assert values() == list(range(61))
+    rows = topic.records(spark).orderBy("partitionId", "msgOffset").collect()
+    for p in {r.partitionId for r in rows}:
+        own = [r for r in rows if r.partitionId == p]
+        assert [r.msgOffset for r in own] == list(range(len(own)))
+        assert [int(r.value) for r in own] == sorted(int(r.value) for r in own)
+    assert len({(r.msgKey, r.partitionId) for r in rows}) == len({r.msgKey for r in rows})
