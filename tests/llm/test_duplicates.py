@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.llm import line_dedup, near_duplicates
 from eventlens.llm.edit_distance import within
@@ -112,3 +113,13 @@ def test_empty_tables(spark, none):
     assert near_duplicates.link_near_duplicates(none).count() == 0
     assert line_dedup.drop_repeated_lines(none).count() == 0
     assert line_dedup.with_new_lines_only(spark, none, "").columns == none.columns
+
+
+def test_only_texts_of_listed_documents_are_joined(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "xxhash64(id) as content", "'text' as text")
+    listed = docs.where("doc_id % 100 = 0").select("doc_id", "content")
+    marked = line_dedup._with_listed(docs, F.col("doc_id"), F.col("content"), listed)
+    assert marked.count() == 2000
+    maybe = {r["doc_id"] for r in marked.where("maybe").collect()}
+    assert set(range(0, 2000, 100)) <= maybe and len(maybe) < 40
+    assert line_dedup._with_listed(docs, F.col("doc_id"), F.col("content"), listed.limit(0)).where("maybe").count() == 0
