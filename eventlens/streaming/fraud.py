@@ -49,14 +49,14 @@ def refresh(spark: SparkSession, state: str) -> None:
         return
     rules = spark.read.schema(RULE_SCHEMA).parquet(f"{state}/rules/batch=*")
     payments = spark.read.schema(PAYMENT_SCHEMA).parquet(f"{state}/payments/batch=*")
-    payments = payments.dropDuplicates(["msgOffset"]).drop("msgOffset")
+    payments = engine.distinct_payments(payments.dropDuplicates(["msgOffset"]).drop("msgOffset"))
     changelog = log.ingest_rule_log(rules)
     versions = log.rule_versions(changelog)
     pieces = reuse(engine.rule_pieces(changelog, versions))
-    fanout = engine.dynamic_key_fanout(payments, pieces)
+    fanout = engine.payment_copies(payments, pieces)
     lookback = engine.rule_lookback_aggregate(fanout)
-    alerts = engine.rule_alerts(lookback, engine.rule_count_with_reset(fanout), fanout)
-    full = engine.alerts_with_payloads(alerts, fanout)
+    alerts = engine.rule_alerts(lookback, engine.rule_count_with_reset(fanout))
+    full = engine.alerts_with_payloads(alerts, payments, pieces)
     alert_json = F.to_json(F.struct("ruleId", "groupKey", "triggeringValue", *PAYMENT_COLUMNS))
     out = full.select("ruleId", "groupKey", "transactionId", "triggeringValue", alert_json.alias("alertJson"))
     replace_with(spark, f"{state}/alerts", out)

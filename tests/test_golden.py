@@ -5,6 +5,7 @@ All rows here are made up for the test.
 
 from __future__ import annotations
 
+import random
 import time
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.binary import decode_event, encode_event
 from eventlens.functions.payments import parse_payment_line
 from eventlens.operators import joins, lateness, patterns, sequences, statemachine, windows, words
+from eventlens.plans import fraud
 from eventlens.rules import engine, log
 
 
@@ -188,6 +190,36 @@ def test_count_with_reset_restarts_after_alert(spark):
     assert [r["transactionId"] for r in got] == [3, 6]
 
 
+def _moves(df, capsys) -> int:
+    """How many times rows of ``df`` are dealt out by a key."""
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+
+def test_lookback_moves_payment_copies_once(spark, capsys):
+    fan, _ = _engine(spark, [(0, "1,(active),(payeeId),(paymentAmount),(sum),(>),(0),(1)")], [(1, 0, 7, 8, Decimal(1), "CSH", 10)])
+    assert _moves(fan, capsys) == 0
+    assert _moves(engine.rule_lookback_aggregate(fan), capsys) == 1
+
+
+def test_history_retention_moves_payment_copies_once(spark, tiny, capsys):
+    assert _moves(fraud.rule_history_retention(spark, tiny), capsys) == 1
+
+
+def test_event_times_are_counted_within_a_range():
+    rng = random.Random(5)
+    times, plain = engine.EventTimes(), []
+    times.BLOCK = 4
+    for _ in range(400):
+        plain.append(rng.randrange(60))
+        times.add(plain[-1])
+        low = rng.randrange(-5, 60)
+        high = low + rng.randrange(20)
+        assert times.count(low, high) == sum(low <= t <= high for t in plain)
+        assert max(map(len, times.blocks)) <= 4
+
+
 def test_approx_hourly_uv_is_close(spark, sf001):
     from eventlens.plans import behaviour
 

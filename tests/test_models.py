@@ -115,10 +115,11 @@ def test_rule_engine_matches_sequential_model(spark):
         versions = log.rule_versions(changelog)
         pieces = engine.rule_pieces(changelog, versions)
         fan = engine.dynamic_key_fanout(spark.createDataFrame(rows, PAY_SCHEMA), pieces)
-        look = engine.rule_lookback_aggregate(fan, cell_ms=20_000)
-        alerts = engine.rule_alerts(look, engine.rule_count_with_reset(fan), fan)
-        got = sorted((r["ruleId"], r["transactionId"], r["triggeringValue"]) for r in alerts.collect())
-        assert got == _model(rows), f"seed {seed}"
+        for whole_rows in (0, 60, 10**6):  # all keys cut into cells, the busy ones, none
+            look = engine.rule_lookback_aggregate(fan, cell_ms=20_000, whole_rows=whole_rows)
+            alerts = engine.rule_alerts(look, engine.rule_count_with_reset(fan), fan)
+            got = sorted((r["ruleId"], r["transactionId"], r["triggeringValue"]) for r in alerts.collect())
+            assert got == _model(rows), f"seed {seed}, whole_rows {whole_rows}"
 
 
 def test_runs_go_on_from_saved_state(spark, scratch):
