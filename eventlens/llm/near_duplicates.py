@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.groups import compare_in_blocks, connected, forest
+from eventlens.llm.listed import with_listed
 from eventlens.llm.texts import U64, map_batches, mix, ngram_hashes, record_batch, utf8, word_hashes
-from eventlens.operators.materialize import reuse
+from eventlens.operators.materialize import reuse, stored
 from eventlens.sources.tables import read_table
 
 WORDS = 5
@@ -135,9 +136,10 @@ def _linked(docs: DataFrame, similarity: float, words: int, recall: float, doc_i
     shared = shown.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     candidates = connected(shown.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b")))
 
-    chosen = candidates.join(texts, "node")
-    same = F.col("d.doc_id").eqNullSafe(F.col("c.shown.doc_id")) & (F.col("d.content") == F.col("c.shown.content"))
-    found = docs.alias("d").join(chosen.alias("c"), same).select("c.root", "c.node", "c.copies", "d.text")
+    chosen = stored(candidates.join(texts, "node").select("root", "node", "copies", "shown.doc_id", "shown.content"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.content") == F.col("c.content"))
+    listed = with_listed(docs, F.col("doc_id"), F.col("content"), chosen).where("maybe")
+    found = listed.alias("d").join(chosen.alias("c"), same).select("c.root", "c.node", "c.copies", "d.text")
     found = found.dropDuplicates(["root", "node"])
     checked = reuse(compare_in_blocks(found, BLOCK_ROWS, lambda blocks: _verify(blocks, similarity, words), "node long, links long, a long, b long"))
     links = checked.where("node is not null").groupBy("node").agg(F.sum("links").alias("links"))
@@ -175,6 +177,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     without an id stay only if no other in their class has one.  Of rows
     repeated as a whole, one stays."""
     first = F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.col("content") == F.col("head.content"))
-    copies = _linked(docs, SIMILARITY, WORDS, RECALL, "doc_id", "text").where(F.col("head").isNotNull() & ~first).select("doc_id", "content").distinct()
+    rows = _linked(docs, SIMILARITY, WORDS, RECALL, "doc_id", "text").groupBy("doc_id", "content")
+    listed = rows.agg(F.max(F.col("head").isNotNull() & ~first).alias("goes"), F.count("*").alias("n")).where("goes or n > 1")
+    listed = stored(listed.select("doc_id", "content", "goes"))
+
+    marked = with_listed(docs, F.col("doc_id").cast("long"), F.xxhash64("text"), listed)
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.content"))
-    return docs.alias("d").join(copies.alias("c"), same, "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    kept = marked.where("maybe").alias("d").join(listed.where("goes").alias("c"), same, "left_anti").dropDuplicates(["doc_id", "text"])
+    return marked.where("not maybe").unionByName(kept).select(docs.columns)

@@ -123,3 +123,13 @@ def test_only_texts_of_listed_documents_are_joined(spark):
     maybe = {r["doc_id"] for r in marked.where("maybe").collect()}
     assert set(range(0, 2000, 100)) <= maybe and len(maybe) < 40
     assert line_dedup._with_listed(docs, F.col("doc_id"), F.col("content"), listed.limit(0)).where("maybe").count() == 0
+
+
+def test_documents_without_copies_are_not_moved(spark, none):
+    texts = [" ".join(f"w{k}x{i}" for i in range(9)) for k in range(90)]
+    table = spark.createDataFrame([(k, t, None, None, 0) for k, t in enumerate([*texts, texts[0]])], none.schema)
+    table = table.repartitionByRange(3, "doc_id").withColumn("part", F.spark_partition_id())
+    table = spark.createDataFrame(table.rdd, table.schema)
+    kept = near_duplicates.without_near_duplicates(spark, table, "").withColumn("now", F.spark_partition_id()).collect()
+    assert {r.doc_id for r in kept} == set(range(90))
+    assert len({(r.part, r.now) for r in kept if r.doc_id}) == 3
