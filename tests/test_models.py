@@ -122,6 +122,23 @@ def test_rule_engine_matches_sequential_model(spark):
             assert got == _model(rows), f"seed {seed}, whole_rows {whole_rows}"
 
 
+def test_payments_move_before_they_are_copied_to_rules(spark, capsys):
+    """The same alerts as in the sequential model, and copies are made where a key's payments lie."""
+    rows = _payments(6)
+    changelog = log.ingest_rule_log(spark.createDataFrame(RULE_LINES, "seq long, line string"))
+    pieces = engine.rule_pieces(changelog, log.rule_versions(changelog)).cache()
+    payments = engine.distinct_payments(spark.createDataFrame(rows, PAY_SCHEMA))
+    fan = engine.payment_copies(payments, pieces)
+    for whole_rows in (0, 60, 10**6):
+        look = engine.rule_lookback_aggregate(fan, cell_ms=20_000, whole_rows=whole_rows, source=(payments, pieces))
+        alerts = engine.rule_alerts(look, engine.rule_count_with_reset(fan))
+        assert sorted((r["ruleId"], r["transactionId"], r["triggeringValue"]) for r in alerts.collect()) == _model(rows)
+    capsys.readouterr()
+    look.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan[: plan.index("REPARTITION_BY_NUM")] and "REPARTITION_BY_COL" not in plan
+
+
 def test_runs_go_on_from_saved_state(spark, scratch):
     """However the payments are cut into runs, the alerts are those of one replay."""
     rows = _payments(4)
