@@ -54,7 +54,7 @@ def refresh(spark: SparkSession, state: str) -> None:
     versions = log.rule_versions(changelog)
     pieces = reuse(engine.rule_pieces(changelog, versions))
     fanout = engine.payment_copies(payments, pieces)
-    lookback = engine.rule_lookback_aggregate(fanout)
+    lookback = engine.rule_lookback_aggregate(fanout, source=(payments, pieces))
     alerts = engine.rule_alerts(lookback, engine.rule_count_with_reset(fanout))
     full = engine.alerts_with_payloads(alerts, payments, pieces)
     alert_json = F.to_json(F.struct("ruleId", "groupKey", "triggeringValue", *PAYMENT_COLUMNS))
