@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.texts import in_small_batches
 from eventlens.llm.tokens import encoder, tokenizer_file
 from eventlens.sources.tables import read_table
 
@@ -29,6 +30,8 @@ WINDOW_TOKENS = 1 << 22
 END_ID = 1
 #: Tokens at which the quadratic part of the cost equals the linear part.
 EVEN_LENGTH = 4096
+#: Pieces handed over at once, at most a sequence each.
+BATCH_PIECES = 512
 
 SCHEMA = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -87,8 +90,8 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
         def packed(names: list, ids: list[bytes]) -> Iterator[pa.RecordBatch]:
             nonlocal next_sequence
             pieces = sorted(lay_out([len(i) // 4 for i in ids], size), key=lambda p: p[3:])
-            for k in range(0, len(pieces), 4096):
-                doc, start, length, sequence, offset = map(list, zip(*pieces[k : k + 4096]))
+            for k in range(0, len(pieces), BATCH_PIECES):
+                doc, start, length, sequence, offset = map(list, zip(*pieces[k : k + BATCH_PIECES]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t.type) for x, t in zip((
                         [names[d] for d in doc], start, length, [ids[d][4 * s : 4 * (s + n)] for d, s, n in zip(doc, start, length)],
@@ -109,7 +112,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
         if names:
             yield from packed(names, ids)
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, DDL)
+    return in_small_batches(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, DDL)
 
 
 def _summary(pieces: DataFrame) -> DataFrame:

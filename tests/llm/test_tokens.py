@@ -7,10 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from eventlens.llm import packing, token_files
+from eventlens.llm.texts import in_small_batches
 from eventlens.llm.tokens import Encoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -34,6 +36,12 @@ def test_pieces_encode_like_whole_texts(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text
 
 
+def test_long_texts_come_in_small_batches(spark):
+    docs = spark.range(40, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 200000) AS text")
+    sizes = in_small_batches(docs).mapInArrow(lambda found: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in found), "size long")
+    assert max(r["size"] for r in sizes.collect()) < 8 << 20
+
+
 def test_layout_is_gapless_and_full():
     r = random.Random(1)
     lengths = [r.randint(1, 300) for _ in range(400)] + [5000, 2048, 1]
