@@ -4,12 +4,14 @@ time limits of streams.  All rows are made up for the test."""
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.orders import parse_order
 from eventlens.functions.payments import parse_payment_line
+from eventlens.operators.materialize import stored
 from eventlens.plans import orders, streams
 from eventlens.rules.engine import _half_up_avg
 from eventlens.sinks.keyed_table import merge_into, read_keyed_table, replace_with
@@ -111,3 +113,25 @@ def test_unreadable_orders_are_counted(spark, scratch):
     hourly = orders.order_revenue_hourly(spark, scratch, f"{scratch}/out").collect()
     assert [r["orders"] for r in hourly] == [1]
     assert spark.read.parquet(f"{scratch}/out/metrics").first()["dropped"] == 2
+
+
+def _shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = [files.apply(k).getName() for k in range(files.size())]
+    return {n for n in names if n.startswith("shuffle_")}
+
+
+@pytest.mark.parametrize("write", ["stored", "merged"])
+def test_written_tables_leave_no_shuffle_files(spark, scratch, write):
+    before = _shuffle_files(spark)
+    rows = spark.range(1000).selectExpr("id % 10 AS k").groupBy("k").count()
+    if write == "stored":
+        stored(rows)
+    else:
+        merge_into(spark, f"{scratch}/table", rows, ["k"])
+    left = _shuffle_files(spark) - before
+    for _ in range(50):
+        if left:  # removed in the background
+            time.sleep(0.1)
+            left = _shuffle_files(spark) - before
+    assert not left
