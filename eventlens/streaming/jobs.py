@@ -10,6 +10,9 @@ resumable job is run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,22 @@ from ..functions.binary import EVENT_TYPES
 from ..sinks.storage import is_folder
 
 
+@contextmanager
+def state_by_cores(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block split their state once per core.
+
+    Every batch opens and saves each part of the state, so many small parts
+    cost more than the rows.  A checkpoint keeps the number it began with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), max(4, spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_available(writer, timeout_s: float | None = None) -> None:
     """Start a configured ``DataStreamWriter`` with an available-now trigger
     and wait until it has consumed its input.  With a time limit, a run that
@@ -96,7 +115,8 @@ def run_windowed_word_count(spark: SparkSession, source: str, out: str, checkpoi
     writer = windowed_word_count(lines).writeStream.outputMode("append").format("parquet").option(
         "checkpointLocation", checkpoint
     ).option("path", out)
-    run_available(writer)
+    with state_by_cores(spark):
+        run_available(writer)
 
 
 MACHINE_SCHEMA = T.StructType(

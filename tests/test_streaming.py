@@ -66,3 +66,17 @@ def test_state_machine_monitor_resumes_state(spark, scratch):
         "msgOffset", alert_line(F.col("sourceAddress"), F.col("state"), F.col("eventType")).alias("report")
     )
     assert spark_rows(got, ["msgOffset", "report"]) == spark_rows(batch, ["msgOffset", "report"])
+
+
+def test_state_has_no_more_parts_than_cores(spark, scratch):
+    rows = spark.createDataFrame([(1, 1000, "a b"), (2, 9000, "c")], "seq long, arrivedMs long, line string")
+    _add_file(spark, rows, os.path.join(scratch, "in"), "f0")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        jobs.run_windowed_word_count(spark, *(os.path.join(scratch, n) for n in ("in", "out", "ck")))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [n for n in os.listdir(os.path.join(scratch, "ck", "state", "0")) if n.isdigit()]
+    assert 0 < len(parts) <= max(4, spark.sparkContext.defaultParallelism) < 60
