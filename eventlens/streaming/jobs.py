@@ -127,24 +127,30 @@ _ALERT_LINES = T.StructType([T.StructField("msgOffset", T.LongType()), T.StructF
 
 
 def _machine_step(key, batches, state):
-    """Advance one address's state over a micro-batch (sorted by offset)."""
+    """Advance one address's state over a micro-batch (sorted by offset).
+    Messages up to the last offset seen are repeats."""
     nxt, ok = transition_tables(TRANSITIONS)
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("msgOffset")
-    s = state.get[0] if state.exists else 0
+    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("msgOffset").sort_values("msgOffset")
+    s, last = state.get if state.exists else (0, None)
+    if last is not None:
+        pdf = pdf[pdf["msgOffset"] > last]
+    if pdf.empty:
+        return
     rows = []
     for o, e, addr in zip(pdf["msgOffset"], pdf["e"], pdf["sourceAddress"]):
         if ok[s, e]:
             s = int(nxt[s, e])
         else:
             rows.append((int(o), int(addr), STATES[s], EVENT_TYPES[e]))
-    state.update((s,))
+    state.update((s, int(pdf["msgOffset"].iloc[-1])))
     yield pd.DataFrame(rows, columns=["msgOffset", "sourceAddress", "state", "eventType"])
 
 
 def state_machine_monitor(messages: DataFrame) -> DataFrame:
-    """Alert lines for invalid transitions; each address's state is kept in
-    the checkpointed state store, so a restart resumes it."""
-    d = messages.dropDuplicates(["msgOffset"]).select("msgOffset", binary.decode_event(F.col("message")).alias("x"))
+    """Alert lines for invalid transitions.  Each address's state and last
+    offset are kept in the checkpointed state store, so a restart resumes it.
+    Messages come in offset order, so no list of seen offsets is kept."""
+    d = messages.select("msgOffset", binary.decode_event(F.col("message")).alias("x"))
     v = d.where("x.valid").select(
         "msgOffset", F.col("x.sourceAddress").alias("sourceAddress"),
         (F.array_position(F.array(*[F.lit(t) for t in EVENT_TYPES]), F.col("x.eventType")) - 1).cast("int").alias("e"),
@@ -154,7 +160,7 @@ def state_machine_monitor(messages: DataFrame) -> DataFrame:
          T.StructField("state", T.StringType()), T.StructField("eventType", T.StringType())]
     )
     alerts = v.groupBy("sourceAddress").applyInPandasWithState(
-        _machine_step, out, "state int", "append", GroupStateTimeout.NoTimeout
+        _machine_step, out, "state int, last long", "append", GroupStateTimeout.NoTimeout
     )
     return alerts.select(
         "msgOffset", binary.alert_line(F.col("sourceAddress"), F.col("state"), F.col("eventType")).alias("report")
@@ -167,7 +173,8 @@ def run_state_machine_monitor(spark: SparkSession, source: str, out: str, checkp
     writer = state_machine_monitor(stream).writeStream.outputMode("append").format("parquet").option(
         "checkpointLocation", checkpoint
     ).option("path", out)
-    run_available(writer)
+    with state_by_cores(spark):
+        run_available(writer)
 
 
 def bucketed_file_sink(orders: DataFrame, out: str, checkpoint: str):

@@ -80,3 +80,17 @@ def test_state_has_no_more_parts_than_cores(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     parts = [n for n in os.listdir(os.path.join(scratch, "ck", "state", "0")) if n.isdigit()]
     assert 0 < len(parts) <= max(4, spark.sparkContext.defaultParallelism) < 60
+
+
+def test_repeated_machine_messages_change_no_state(spark, scratch):
+    schema = "msgOffset long, receivedAt timestamp, message binary"
+    msgs = [(i, None, struct.pack("<ii", 7, i * i % 7)) for i in range(40)]
+    watched, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    _add_file(spark, spark.createDataFrame(msgs[:20] + msgs[5:9], schema), watched, "f0")
+    jobs.run_state_machine_monitor(spark, watched, out, ck)
+    _add_file(spark, spark.createDataFrame(msgs[10:], schema), watched, "f1")
+    jobs.run_state_machine_monitor(spark, watched, out, ck)
+    events = decode_machine_messages(spark.createDataFrame(msgs, schema)).where("valid")
+    found = sorted(r.msgOffset for r in spark.read.parquet(out).collect())
+    assert found == sorted(r.msgOffset for r in statemachine.state_machine_alerts(events).collect())
+    assert os.listdir(os.path.join(ck, "state")) == ["0"]  # no second store of seen messages
