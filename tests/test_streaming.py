@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.binary import alert_line, decode_machine_messages
 from eventlens.operators import statemachine
-from eventlens.streaming import jobs
+from eventlens.streaming import dashboard, jobs
 
 from .compare import spark_rows
 
@@ -94,3 +94,19 @@ def test_repeated_machine_messages_change_no_state(spark, scratch):
     found = sorted(r.msgOffset for r in spark.read.parquet(out).collect())
     assert found == sorted(r.msgOffset for r in statemachine.state_machine_alerts(events).collect())
     assert os.listdir(os.path.join(ck, "state")) == ["0"]  # no second store of seen messages
+
+
+def test_dashboard_counts_each_message_once_over_two_runs(spark, scratch):
+    rnd = random.Random(5)
+    rows = [(k, rnd.choice([None, 1, 2, 3]), k * 300 + rnd.randrange(3000)) for k in range(200)]
+    schema, watched, state = "seq long, userId long, ts long", os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    for k, part in enumerate([rows[:120] + rows[:5], rows[110:]]):
+        _add_file(spark, spark.createDataFrame(part, schema), watched, f"f{k}")
+        dashboard.run_dashboard(spark, watched, state, spark.createDataFrame([], schema).schema)
+    users = {}
+    for _, user, ts in rows:
+        for start in range(ts - ts % 1000 - 4000, ts - ts % 1000 + 1, 1000):
+            users.setdefault(start, []).append(user)
+    want = sorted((start + 5000, start, len(u), len(set(u))) for start, u in users.items())
+    found = dashboard.read_documents(spark, state).select("windowEnd", "windowStart", "pv", "uv")
+    assert sorted(map(tuple, found.collect())) == want
