@@ -6,6 +6,7 @@ All rows here are made up for the test.
 from __future__ import annotations
 
 import random
+import tracemalloc
 import time
 from decimal import Decimal
 
@@ -215,6 +216,16 @@ def test_event_times_are_counted_within_a_range():
         assert max(map(len, times.blocks)) <= 4
 
 
+def test_event_times_take_little_memory():
+    times = engine.EventTimes()
+    tracemalloc.start()
+    for k in range(20_000):
+        times.add(1_700_000_000_000 + k)
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken < 20 * 20_000
+
+
 def test_approx_hourly_uv_is_close(spark, sf001):
     from eventlens.plans import behaviour
 
