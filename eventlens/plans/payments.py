@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions import payments as pay
 from ..operators import sequences, windows
 from ..sinks import files
-from ..sources.tables import read_table
+from ..sources.tables import distinct_messages, in_even_tasks, read_table
 
 
 def payments(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,8 @@ def tumbling_global_agg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sliding_keyed_sum(spark: SparkSession, root: str) -> DataFrame:
-    p = windows.with_sliding_windows(distinct_payments(spark, root), "eventTime", 2500, 500)
+    p = distinct_messages(in_even_tasks(payments(spark, root), "transactionId"), "transactionId")
+    p = windows.with_sliding_windows(p, "eventTime", 2500, 500)
     g = p.groupBy("payeeId", "windowStart").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("paymentAmount").cast("decimal(38,2)").alias("total")
     )

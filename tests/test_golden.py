@@ -6,8 +6,8 @@ All rows here are made up for the test.
 from __future__ import annotations
 
 import random
-import tracemalloc
 import time
+import tracemalloc
 from decimal import Decimal
 
 from pyspark.sql import functions as F

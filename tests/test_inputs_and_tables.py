@@ -15,6 +15,7 @@ from eventlens.operators.materialize import stored
 from eventlens.plans import orders, streams
 from eventlens.rules.engine import _half_up_avg
 from eventlens.sinks.keyed_table import merge_into, read_keyed_table, replace_with
+from eventlens.sources import tables
 from eventlens.sources.lines import numbered_lines
 from eventlens.streaming import jobs
 
@@ -135,3 +136,12 @@ def test_written_tables_leave_no_shuffle_files(spark, scratch, write):
             time.sleep(0.1)
             left = _shuffle_files(spark) - before
     assert not left
+
+
+def test_tasks_grow_in_number_with_the_table(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "TASK_ROWS", 10)
+    few, many = spark.range(10 * cores), spark.range(30 * cores)
+    assert tables.in_even_tasks(few, "id") is few
+    spread = tables.in_even_tasks(many, "id")
+    assert spread.rdd.getNumPartitions() == 3 * cores and spread.distinct().count() == 30 * cores
