@@ -12,7 +12,7 @@ from ..operators import joins, lateness, patterns, windows
 from ..operators.materialize import reuse
 from ..sinks import external
 from ..sinks.files import run_folder
-from ..sources.tables import distinct_messages, read_table
+from ..sources.tables import distinct_messages, in_even_tasks, read_table
 
 
 def behaviour(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +132,7 @@ def trailing_range_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tumbling_window_summary(spark: SparkSession, root: str) -> DataFrame:
-    b = behaviour(spark, root)
+    b = distinct_messages(in_even_tasks(read_table(spark, root, "user_behavior"), "seq"))
     start = windows.tumble_start("ts", 3000)
     return b.groupBy("userId", start.alias("windowStart")).agg(
         F.count(F.lit(1)).alias("events"), F.min("ts").alias("firstTs"), F.max("ts").alias("lastTs")
